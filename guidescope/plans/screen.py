@@ -15,7 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guidescope.operators import annotation, assignment, counts, genome, guides, qc
+from guidescope.operators import annotation, assessment, assignment, counts, genome, guides, pca, perturbation, qc
+from guidescope.session import materialize
 from guidescope.sources.tables import ScreenInputs
 
 
@@ -38,6 +39,15 @@ class GuideParams:
     min_reads: int = 100
 
 
+@dataclass(frozen=True)
+class SelectionParams:
+    """Cell trimming and gene selection before the tests."""
+
+    top_fraction: float = 0.25
+    percentile: float = 0.99
+    component: int = 2
+
+
 @dataclass
 class Screen:
     """All derived tables of one screen, built lazily from its inputs."""
@@ -46,6 +56,7 @@ class Screen:
     folder: str
     qc_params: QcParams = field(default_factory=QcParams)
     guide_params: GuideParams = field(default_factory=GuideParams)
+    selection: SelectionParams = field(default_factory=SelectionParams)
 
     @cached_property
     def inputs(self) -> ScreenInputs:
@@ -54,11 +65,12 @@ class Screen:
     # ---- count matrix -------------------------------------------------
     @cached_property
     def unique_names(self) -> DataFrame:
-        return counts.make_unique_gene_names(self.inputs.genes)
+        return materialize(counts.make_unique_gene_names(self.inputs.genes))
 
     @cached_property
     def counts(self) -> DataFrame:
-        return counts.build_count_matrix(self.inputs.entries, self.inputs.genes, self.inputs.cells)
+        # The count matrix feeds every QC step; it is written once and read back.
+        return materialize(counts.build_count_matrix(self.inputs.entries, self.inputs.genes, self.inputs.cells))
 
     # ---- guides -----------------------------------------------------
     @cached_property
@@ -99,7 +111,7 @@ class Screen:
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return assignment.assign_guides(self.split_calls, self.overlaps_kept, self.inputs.gene_names)
+        return materialize(assignment.assign_guides(self.split_calls, self.overlaps_kept, self.inputs.gene_names))
 
     @cached_property
     def selected_assignments(self) -> DataFrame:
@@ -112,25 +124,80 @@ class Screen:
 
     @cached_property
     def cell_metrics(self) -> DataFrame:
-        return qc.cell_qc_metrics(self.counts, self.inputs.cells, self.ribo_by_sample)
+        return materialize(qc.cell_qc_metrics(self.counts, self.inputs.cells, self.ribo_by_sample))
 
     @cached_property
     def kept_genes(self) -> DataFrame:
-        return qc.filter_genes_min_cells(self.counts, self.qc_params.min_cells)
+        return materialize(qc.filter_genes_min_cells(self.counts, self.qc_params.min_cells))
 
     @cached_property
     def qc_counts(self) -> DataFrame:
         p = self.qc_params
-        rows, _ = qc.qc_filter_counts(
-            self.counts, self.cell_metrics,
-            min_cells=p.min_cells, min_genes=p.min_genes, quantile=p.quantile,
-            max_pct_mt=p.max_pct_mt, max_pct_ribo=p.max_pct_ribo,
+        kept_cells = qc.qc_kept_cells(
+            self.counts, self.cell_metrics, self.kept_genes,
+            min_genes=p.min_genes, quantile=p.quantile, max_pct_mt=p.max_pct_mt, max_pct_ribo=p.max_pct_ribo,
         )
-        return rows
+        rows = (
+            self.counts.select("sample", "cell", "gene", "value")
+            .join(kept_cells, ["sample", "cell"], "left_semi")
+            .join(self.kept_genes.select("sample", "gene"), ["sample", "gene"], "left_semi")
+        )
+        return materialize(rows)
+
+    # ---- labelled table and profiles -----------------------------------
+    @cached_property
+    def labels(self) -> DataFrame:
+        """Labels of QC-passing cells that carry a wanted target or a control guide."""
+        qc_cells = self.qc_counts.select("sample", "cell").distinct()
+        return perturbation.cell_labels(self.selected_assignments).join(qc_cells, ["sample", "cell"], "left_semi")
+
+    @cached_property
+    def perturbation_table(self) -> DataFrame:
+        table = perturbation.build_perturbation_table(self.qc_counts, self.kept_genes, self.selected_assignments)
+        # Reused by the trimming passes and every profile below.
+        return materialize(table)
+
+    @cached_property
+    def top_cells(self) -> DataFrame:
+        return materialize(perturbation.top_fraction_cells(self.perturbation_table, self.selection.top_fraction))
+
+    @cached_property
+    def trimmed_table(self) -> DataFrame:
+        return self.perturbation_table.join(self.top_cells.select("sample", "cell"), ["sample", "cell"], "left_semi")
+
+    @cached_property
+    def trimmed_means(self) -> DataFrame:
+        return perturbation.group_mean_profile(self.trimmed_table)
+
+    @cached_property
+    def gene_scores(self) -> DataFrame:
+        return pca.pca_gene_scores(self.trimmed_means, component=self.selection.component)
+
+    @cached_property
+    def variable_genes(self) -> DataFrame:
+        complete = perturbation.drop_incomplete_genes(self.trimmed_table).select("gene")
+        chosen = pca.select_variable_genes(self.gene_scores, self.selection.percentile)
+        return materialize(chosen.join(complete, "gene", "left_semi"))
+
+    @cached_property
+    def medians(self) -> DataFrame:
+        return materialize(perturbation.guide_median_profile(self.trimmed_table, self.variable_genes))
+
+    @cached_property
+    def control(self) -> DataFrame:
+        return perturbation.control_profile(self.medians)
+
+    @cached_property
+    def guide_cells(self) -> DataFrame:
+        return perturbation.cells_per_guide(self.trimmed_table)
+
+    @cached_property
+    def assessment(self) -> DataFrame:
+        return assessment.assess_guides(self.medians, self.control, self.guide_cells)
 
     def with_counts(self, new_counts: DataFrame) -> "Screen":
         """A copy of this screen whose count matrix is ``new_counts`` (for doublet removal)."""
-        other = Screen(self.spark, self.folder, self.qc_params, self.guide_params)
+        other = Screen(self.spark, self.folder, self.qc_params, self.guide_params, self.selection)
         other.__dict__["counts"] = new_counts
         return other
 
@@ -144,4 +211,4 @@ def sample_labels(df: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["Screen", "QcParams", "GuideParams", "sample_labels"]
+__all__ = ["Screen", "QcParams", "GuideParams", "SelectionParams", "sample_labels"]

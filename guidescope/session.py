@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
@@ -40,8 +41,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
     With a checkpoint folder configured the rows are written there, so a lost
     executor does not force the whole upstream plan to run again.  Without one
-    the frame is returned unchanged and Spark recomputes it on demand.
+    the frame is cached in memory and on local disk; a lost block is then
+    recomputed from its lineage.
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)
