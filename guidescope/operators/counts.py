@@ -103,13 +103,14 @@ def build_count_matrix(entries: DataFrame, genes: DataFrame, cells: DataFrame) -
 def top_cells_by_total(counts: DataFrame, n: int = 1000) -> DataFrame:
     """Each sample's ``n`` cells with the largest total, ties by ascending barcode.
 
-    Returns (sample, cell, total_counts).  Catalyst turns the rank filter into a
-    per-partition group limit before the window shuffle, so each task keeps at
-    most ``n`` cells per sample.
+    Returns (sample, cell, total, rank).  Catalyst turns the rank filter into a
+    per-partition group limit before the window shuffle, so each task sends at
+    most ``n`` cells per sample and a large sample does not land whole in one
+    task.
     """
-    totals = counts.groupBy("sample", "cell").agg(F.sum("value").alias("total_counts"))
-    w = Window.partitionBy("sample").orderBy(F.col("total_counts").desc(), F.col("cell").asc())
-    return totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).drop("rank")
+    totals = counts.groupBy("sample", "cell").agg(F.sum("value").alias("total"))
+    w = Window.partitionBy("sample").orderBy(F.col("total").desc(), F.col("cell").asc())
+    return totals.withColumn("rank", F.row_number().over(w).cast("long")).where(F.col("rank") <= n)
 
 
 def common_genes(names: DataFrame) -> DataFrame:
@@ -123,3 +124,61 @@ def common_genes(names: DataFrame) -> DataFrame:
         .where(F.col("n_samples") == F.col("total"))
         .select(F.col("unique_name").alias("gene"), "n_samples")
     )
+
+
+def wide_matrix(qc_counts: DataFrame, kept_genes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Dense genes-by-cells rows per sample: ``(wide, header)``.
+
+    ``wide`` has (sample, gene, values) with one value per kept cell of the
+    sample in ascending barcode order, zeros filled in; ``header`` has
+    (sample, cells), the barcodes in that order.  This is an export format for
+    tools that need dense text; each row holds one value per cell of its sample.
+    """
+    cells = qc_counts.select("sample", "cell").distinct()
+    pos = cells.withColumn("__pos", F.row_number().over(Window.partitionBy("sample").orderBy("cell")) - 1)
+    n_cells = cells.groupBy("sample").agg(F.count(F.lit(1)).alias("__n"))
+    header = pos.groupBy("sample").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("__pos", "cell"))), lambda s: s["cell"]).alias("cells")
+    )
+    stored = (
+        qc_counts.join(pos, ["sample", "cell"])
+        .groupBy("sample", "gene").agg(F.map_from_entries(F.collect_list(F.struct("__pos", "value"))).alias("__m"))
+    )
+    genes = kept_genes.select("sample", "gene").join(cells.select("sample").distinct(), "sample", "left_semi")
+    dense = genes.join(stored, ["sample", "gene"], "left").join(n_cells, "sample").select(
+        "sample", "gene",
+        F.transform(
+            F.sequence(F.lit(0), F.col("__n") - 1),
+            lambda i: F.coalesce(F.element_at(F.col("__m"), i), F.lit(0.0)),
+        ).alias("values"),
+    )
+    return dense, header
+
+
+def sample_summary(
+    entries: DataFrame, genes: DataFrame, cells: DataFrame, qc_counts: DataFrame, kept_calls: DataFrame
+) -> DataFrame:
+    """Per sample of the barcode axis: input sizes, what QC kept and how many cells carry a guide call."""
+    base = cells.groupBy("sample").agg(F.countDistinct("cell_idx").alias("cells"))
+    axis = genes.groupBy("sample").agg(F.countDistinct("gene_idx").alias("genes"))
+    lines = entries.groupBy("sample").agg(F.count(F.lit(1)).alias("entries"), F.sum("value").alias("total"))
+    kept = qc_counts.groupBy("sample").agg(
+        F.countDistinct("cell").alias("qc_cells"), F.countDistinct("gene").alias("qc_genes")
+    )
+    guided = (
+        cells.select("sample", "cell").distinct()
+        .join(kept_calls.select("sample", "cell").distinct(), ["sample", "cell"], "left_semi")
+        .groupBy("sample").agg(F.count(F.lit(1)).alias("guided_cells"))
+    )
+    out = base
+    for part in (axis, lines, kept, guided):
+        out = out.join(part, "sample", "left")
+    return out.select(
+        "sample", "cells",
+        F.coalesce("genes", F.lit(0)).cast("long").alias("genes"),
+        F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
+        F.coalesce("total", F.lit(0.0)).alias("total"),
+        F.coalesce("qc_cells", F.lit(0)).cast("long").alias("qc_cells"),
+        F.coalesce("qc_genes", F.lit(0)).cast("long").alias("qc_genes"),
+        F.coalesce("guided_cells", F.lit(0)).cast("long").alias("guided_cells"),
+    )

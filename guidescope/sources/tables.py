@@ -56,7 +56,9 @@ class ScreenInputs:
 
     @property
     def calls(self) -> DataFrame:
-        return self.table("guide_calls")
+        # A line number identifies a line of a sample's file; a repeated line
+        # number is the same line delivered twice.
+        return self.table("guide_calls").dropDuplicates(["sample", "line_no"])
 
     @property
     def genome(self) -> DataFrame:

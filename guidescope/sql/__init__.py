@@ -1,0 +1,19 @@
+"""DuckDB SQL that states, independently of Spark, what some jobs return.
+
+Each ``.sql`` file in this folder is named after the job it checks and reads
+the input tables as views of the same names.  The tests compare each job with
+its SQL; the SQL is a specification, not a second implementation path.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name to SQL text, for every ``.sql`` file shipped with the package."""
+    out = {}
+    for item in resources.files(__name__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[: -len(".sql")]] = item.read_text()
+    return dict(sorted(out.items()))
