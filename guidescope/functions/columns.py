@@ -50,20 +50,31 @@ def gtf_last_value(attribute: Column) -> Column:
 def normal_upper_tail(z: Column) -> Column:
     """Upper tail ``P(Z > z)`` of the standard normal, in built-in expressions.
 
-    Spark has no ``erfc``, so the tail uses the complementary error function
-    approximation of W. J. Cody's rational Chebyshev fit as published in
-    Numerical Recipes (``erfcc``), whose fractional error is below 1.2e-7 over
-    the whole real line.
+    Spark has no ``erfc``.  Below 3 the tail is ``1/2 - phi(z) * sum z^(2i+1) / (2i+1)!!``,
+    a series of positive terms; from 3 up it is Laplace's continued fraction
+    ``phi(z) / (z + 1/(z + 2/(z + 3/(z + ...))))``, evaluated backwards.  Both run
+    as fixed-length ``aggregate`` loops inside the JVM; the relative error stays
+    near 1e-13 wherever the tail is a normal double.
     """
-    x = F.abs(z) / F.lit(math.sqrt(2.0))
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.5) * x)
-    # Coefficients of the Numerical Recipes erfc approximation, highest order last.
-    coeffs = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-              0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
-    poly = F.lit(coeffs[-1])
-    for c in reversed(coeffs[:-1]):
-        poly = F.lit(c) + t * poly
-    erfc_abs = t * F.exp(-x * x + poly)
-    # erfc(-x) = 2 - erfc(x)
-    erfc = F.when(z >= 0, erfc_abs).otherwise(F.lit(2.0) - erfc_abs)
-    return erfc / F.lit(2.0)
+    x = F.abs(z)
+    phi = F.exp(-x * x / 2.0) / F.lit(math.sqrt(2.0 * math.pi))
+    series = F.aggregate(
+        F.sequence(F.lit(1), F.lit(SERIES_TERMS)),
+        F.struct(x.alias("term"), x.alias("total")),
+        lambda acc, i: F.struct(
+            (acc["term"] * x * x / (2.0 * i + 1.0)).alias("term"),
+            (acc["total"] + acc["term"] * x * x / (2.0 * i + 1.0)).alias("total"),
+        ),
+    )["total"]
+    fraction = F.aggregate(
+        F.sequence(F.lit(FRACTION_TERMS), F.lit(1), F.lit(-1)),
+        F.lit(0.0),
+        lambda acc, k: k.cast("double") / (x + acc),
+    )
+    upper = F.when(x < 3.0, F.lit(0.5) - phi * series).otherwise(phi / (x + fraction))
+    return F.when(z.isNull(), F.lit(None).cast("double")).when(z >= 0, upper).otherwise(F.lit(1.0) - upper)
+
+
+# Lengths of the two fixed loops of ``normal_upper_tail``.
+SERIES_TERMS = 60
+FRACTION_TERMS = 80

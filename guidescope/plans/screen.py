@@ -141,6 +141,7 @@ class Screen:
             self.counts.select("sample", "cell", "gene", "value")
             .join(kept_cells, ["sample", "cell"], "left_semi")
             .join(self.kept_genes.select("sample", "gene"), ["sample", "gene"], "left_semi")
+            .select("sample", "cell", "gene", "value")
         )
         return materialize(rows)
 
