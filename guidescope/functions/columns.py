@@ -1,12 +1,16 @@
 """Column expressions reused by the operators.
 
-All of them are built from Spark's built-in functions, so they run inside
-whole-stage code generation with no Python in the row path.
+All but the normal tail are built from Spark's built-in functions, so they
+run inside whole-stage code generation with no Python in the row path.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
+
+import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,34 +51,24 @@ def gtf_last_value(attribute: Column) -> Column:
     return F.regexp_extract(attribute, r'"([^"]*)"[^"]*$', 1)
 
 
+def _normal_tail_batch(z: pd.Series) -> pd.Series:
+    # math.erfc applied elementwise (NumPy itself has no erfc).
+    erfc = np.frompyfunc(math.erfc, 1, 1)
+    values = z.to_numpy(dtype="float64", na_value=np.nan)
+    return pd.Series(0.5 * erfc(values / math.sqrt(2.0)).astype("float64"))
+
+
+@lru_cache(maxsize=1)
+def _normal_tail_udf():
+    # Built on first use: a Pandas UDF needs an active Spark context.
+    return F.pandas_udf(_normal_tail_batch, "double")
+
+
 def normal_upper_tail(z: Column) -> Column:
-    """Upper tail ``P(Z > z)`` of the standard normal, in built-in expressions.
+    """Upper tail ``P(Z > z) = erfc(z / sqrt 2) / 2`` of the standard normal; NULL stays NULL.
 
-    Spark has no ``erfc``.  Below 3 the tail is ``1/2 - phi(z) * sum z^(2i+1) / (2i+1)!!``,
-    a series of positive terms; from 3 up it is Laplace's continued fraction
-    ``phi(z) / (z + 1/(z + 2/(z + 3/(z + ...))))``, evaluated backwards.  Both run
-    as fixed-length ``aggregate`` loops inside the JVM; the relative error stays
-    near 1e-13 wherever the tail is a normal double.
+    Spark has no ``erfc``, so the tail is an Arrow-batched Pandas UDF over
+    ``math.erfc``, exact to double precision.  It is applied to aggregated
+    statistics (one value per test), never to the count rows.
     """
-    x = F.abs(z)
-    phi = F.exp(-x * x / 2.0) / F.lit(math.sqrt(2.0 * math.pi))
-    series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(SERIES_TERMS)),
-        F.struct(x.alias("term"), x.alias("total")),
-        lambda acc, i: F.struct(
-            (acc["term"] * x * x / (2.0 * i + 1.0)).alias("term"),
-            (acc["total"] + acc["term"] * x * x / (2.0 * i + 1.0)).alias("total"),
-        ),
-    )["total"]
-    fraction = F.aggregate(
-        F.sequence(F.lit(FRACTION_TERMS), F.lit(1), F.lit(-1)),
-        F.lit(0.0),
-        lambda acc, k: k.cast("double") / (x + acc),
-    )
-    upper = F.when(x < 3.0, F.lit(0.5) - phi * series).otherwise(phi / (x + fraction))
-    return F.when(z.isNull(), F.lit(None).cast("double")).when(z >= 0, upper).otherwise(F.lit(1.0) - upper)
-
-
-# Lengths of the two fixed loops of ``normal_upper_tail``.
-SERIES_TERMS = 60
-FRACTION_TERMS = 80
+    return F.when(z.isNotNull(), _normal_tail_udf()(z))

@@ -87,15 +87,23 @@ def build_count_matrix(entries: DataFrame, genes: DataFrame, cells: DataFrame) -
     """Labelled long counts: (sample, cell, gene, gene_id, value), zeros omitted.
 
     Triples whose index has no axis line drop out in the inner joins; repeated
-    coordinates add up first, so each join sees one row per coordinate.
+    coordinates add up first, so each join sees one row per coordinate.  The
+    triples are hash-partitioned once on (sample, gene_idx): that partitioning
+    serves both the coordinate sum and the join to the gene axis, so the
+    largest table is shuffled twice in all (here and for the barcode join),
+    and a sample holding a large share of the rows spreads over all tasks.
+    The axis sides are planned as shuffled hash joins, never as broadcasts
+    of the triples.
     """
-    summed = entries.groupBy("sample", "gene_idx", "cell_idx").agg(F.sum("value").alias("value")).where(
-        F.col("value") != 0
+    summed = (
+        entries.repartition("sample", "gene_idx")
+        .groupBy("sample", "gene_idx", "cell_idx").agg(F.sum("value").alias("value"))
+        .where(F.col("value") != 0)
     )
     names = make_unique_gene_names(genes).select("sample", "gene_idx", "gene_id", F.col("unique_name").alias("gene"))
+    labelled = summed.hint("shuffle_hash").join(names, ["sample", "gene_idx"])
     return (
-        summed.join(names, ["sample", "gene_idx"])
-        .join(cells.select("sample", "cell_idx", "cell"), ["sample", "cell_idx"])
+        labelled.hint("shuffle_hash").join(cells.select("sample", "cell_idx", "cell"), ["sample", "cell_idx"])
         .select("sample", "cell", "gene", "gene_id", "value")
     )
 

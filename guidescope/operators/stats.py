@@ -87,7 +87,7 @@ def _p_values(sums: DataFrame, keys: list[str], spark: SparkSession) -> DataFram
     )
     n = n1 + n2
     var = n1 * n2 / 12.0 * ((n + 1) - F.try_divide(F.col("ties"), n * (n - 1)))
-    z = (F.col("__u") - n1 * n2 / 2.0 - 0.5) / F.sqrt(var)
+    z = F.try_divide(F.col("__u") - n1 * n2 / 2.0 - 0.5, F.when(var > 0, F.sqrt(var)))
     normal_p = F.least(F.lit(1.0), 2.0 * normal_upper_tail(z))
     exact = F.broadcast(exact_u_table(spark).withColumnRenamed("u", "__u").withColumnRenamed("sf", "__sf"))
     joined = scored.join(exact, ["n1", "n2", "__u"], "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,17 +36,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, extra: dict | Non
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when unset."""
-    return spark.sparkContext.getCheckpointDir()
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+    return folder or None
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a reused intermediate result.
 
-    With a checkpoint folder configured the rows are written there, so a lost
-    executor does not force the whole upstream plan to run again.  Without one
-    the frame is cached in memory and on local disk; a lost block is then
-    recomputed from its lineage.
+    With a checkpoint folder configured (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``) the rows are written there once as
+    Parquet and read back: a lost executor then costs a re-read of the written
+    files, not a rerun of the upstream plan, and adaptive execution plans the
+    next stages from the real sizes.  Without one the frame is cached in
+    memory and on local disk; a lost block is then recomputed from its lineage.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder is None:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/guidescope-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

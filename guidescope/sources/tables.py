@@ -45,24 +45,23 @@ class ScreenInputs:
     def entries(self) -> DataFrame:
         return self.table("matrix_entries")
 
+    # The axis files, the call files and the genome hold each line once, keyed
+    # by its position, so they are read as they are: no deduplication shuffle.
     @property
     def genes(self) -> DataFrame:
-        # Axis lines may be delivered twice; a repeated line is the same gene.
-        return self.table("gene_axis").dropDuplicates(["sample", "gene_idx"])
+        return self.table("gene_axis")
 
     @property
     def cells(self) -> DataFrame:
-        return self.table("cell_barcodes").dropDuplicates(["sample", "cell_idx"])
+        return self.table("cell_barcodes")
 
     @property
     def calls(self) -> DataFrame:
-        # A line number identifies a line of a sample's file; a repeated line
-        # number is the same line delivered twice.
-        return self.table("guide_calls").dropDuplicates(["sample", "line_no"])
+        return self.table("guide_calls")
 
     @property
     def genome(self) -> DataFrame:
-        return self.table("genome_chunks").dropDuplicates(["chrom", "offset"])
+        return self.table("genome_chunks")
 
     @property
     def annotation(self) -> DataFrame:
