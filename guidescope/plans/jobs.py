@@ -27,9 +27,12 @@ from guidescope.operators import (
 from guidescope.operators.normalize import normalize_log1p as _normalize_log1p
 from guidescope.operators.normalize import normalize_log2 as _normalize_log2
 from guidescope.operators.variable_genes import highly_variable_genes as _highly_variable_genes
+from guidescope.plans.run import run_screen as _run_screen
 from guidescope.plans.screen import Screen
+from guidescope.session import workspace
 from guidescope.sources.listing import discover_samples as _discover_samples
 from guidescope.sources.tables import ScreenInputs
+from guidescope.streaming.guide_calls import ingest_guide_calls
 
 
 def _screen(spark: SparkSession, folder: str) -> Screen:
@@ -388,3 +391,15 @@ def significance_table(spark: SparkSession, folder: str) -> DataFrame:
 def gene_rank_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Per-gene rank tests of each target's cells against control cells."""
     return assessment.gene_rank_tests(_screen(spark, folder).perturbation_table)
+
+
+# ---- whole runs and incremental inputs ------------------------------------------
+def run_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole screen with doublet removal, every stage written under a fresh workspace folder."""
+    return _run_screen(spark, folder, workspace(spark, "screen-run"))
+
+
+def guide_calls_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept guide call lines, ingested from the folder's call files as a resumable stream."""
+    out = workspace(spark, "guide-calls-stream")
+    return ingest_guide_calls(spark, folder, f"{out}/table", f"{out}/checkpoint", file_glob="guide_calls*.parquet")

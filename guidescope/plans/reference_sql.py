@@ -452,6 +452,7 @@ def reference_queries() -> dict[str, str]:
         "map_gene_names": MAP_GENE_NAMES_SQL,
         "flag_gene_sets": FLAG_GENE_SETS_SQL,
         "filter_guide_calls": FILTER_GUIDE_CALLS_SQL,
+        "guide_calls_stream": FILTER_GUIDE_CALLS_SQL,
         "repeated_guide_calls": REPEATED_GUIDE_CALLS_SQL,
         "head_guide_calls": HEAD_GUIDE_CALLS_SQL,
         "guide_call_filter_report": GUIDE_CALL_FILTER_REPORT_SQL,

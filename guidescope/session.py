@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -59,3 +60,21 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{folder.rstrip('/')}/guidescope-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def workspace(spark: SparkSession, name: str) -> str:
+    """A fresh folder named after ``name`` under the cluster's shared checkpoint folder.
+
+    Jobs that write intermediate tables or stream state put them here, so
+    every executor and a restarted driver see the same files.  A local session
+    without a checkpoint folder gets one in the machine's temporary folder; a
+    cluster session without one is an error, since a machine-local folder is
+    not shared.
+    """
+    folder = checkpoint_dir(spark)
+    if folder is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="guidescope-"))
+        folder = checkpoint_dir(spark)
+    return f"{folder.rstrip('/')}/{name}-{uuid.uuid4().hex}"
