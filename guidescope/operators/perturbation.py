@@ -18,6 +18,7 @@ from guidescope.functions.columns import sample_condition, sample_replicate
 from guidescope.functions.frames import with_scalars
 from guidescope.operators.assignment import CONTROL
 from guidescope.operators.normalize import normalize_log2
+from guidescope.session import materialize
 
 LABEL_COLUMNS = ["sample", "cell", "condition", "replicate", "guide", "target", "is_control"]
 TABLE_COLUMNS = ["sample", "cell", "condition", "replicate", "guide", "target", "is_control", "gene", "value"]
@@ -71,7 +72,8 @@ def top_fraction_cells(table: DataFrame, fraction: float = 0.25, accuracy: int =
     cells inside it are ranked exactly.  Everything above the bracket is kept
     without ranking.
     """
-    scores = cell_scores(table)
+    # One row per cell, read by the count, the bracketing and the final cut.
+    scores = materialize(cell_scores(table))
     eps = 2.0 / accuracy
     n_cells = scores.count()
     k = math.floor(fraction * n_cells)

@@ -168,7 +168,8 @@ class Screen:
 
     @cached_property
     def trimmed_means(self) -> DataFrame:
-        return perturbation.group_mean_profile(self.trimmed_table)
+        # Groups x genes rows, read by every pass of the PCA fit and projection.
+        return materialize(perturbation.group_mean_profile(self.trimmed_table))
 
     @cached_property
     def gene_scores(self) -> DataFrame:
