@@ -70,8 +70,8 @@ def pca_gene_scores_iterative(
     feature_cols: list[str] | None = None,
     component: int = 2,
     *,
-    block: int = 4,
-    tol: float = 1e-10,
+    block: int = 16,
+    tol: float = 1e-9,
     max_iter: int = 500,
     seed: int = 0,
 ) -> DataFrame:
