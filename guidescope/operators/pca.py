@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guidescope.functions.frames import with_scalars
+from guidescope.session import materialize
 
 
 def _indexed(profile: DataFrame, feature_cols: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -65,6 +66,19 @@ def pca_gene_scores(profile: DataFrame, feature_cols: list[str] | None = None, c
     return _project(_centred(long), axis)
 
 
+def _partial_products(batches, basis):
+    """Per partition: ``X^T (X V)`` of its gene vectors ``X`` for the broadcast block ``V``."""
+    import pandas as pd
+
+    v = basis.value
+    acc = np.zeros_like(v)
+    for pdf in batches:
+        if len(pdf):
+            x = np.vstack(pdf["xc"].to_numpy())
+            acc += x.T @ (x @ v)
+    yield pd.DataFrame({"part": [acc.ravel().tolist()]})
+
+
 def pca_gene_scores_iterative(
     profile: DataFrame,
     feature_cols: list[str] | None = None,
@@ -77,10 +91,12 @@ def pca_gene_scores_iterative(
 ) -> DataFrame:
     """The same scores by subspace iteration, never forming the covariance matrix.
 
-    Each step multiplies a block of ``block`` feature vectors by the centred
-    profile and back (two aggregations in Spark), orthonormalises the block on
-    the driver and stops when the block stops turning.  A final Rayleigh-Ritz
-    step orders the converged directions by eigenvalue.
+    Genes are held as centred vectors over the features.  Each step is one
+    pass: every partition multiplies its genes by the broadcast block of
+    ``block`` feature directions and back (``X^T X V``), and only one small
+    features x block partial per partition reaches the driver, where the
+    block is orthonormalised.  The loop stops when the block stops turning; a
+    final Rayleigh-Ritz step orders the converged directions by eigenvalue.
     """
     feature_cols = feature_cols or ["condition", "target"]
     features, long = _indexed(profile, feature_cols)
@@ -88,44 +104,41 @@ def pca_gene_scores_iterative(
     if n_features < component:
         raise ValueError(f"principal component {component} needs at least {component} groups, got {n_features}")
     spark = profile.sparkSession
-    centred = _centred(long).persist()
+    centred = materialize(_centred(long))
+    # Dense centred vector per gene; a feature without a row for the gene counts 0.
+    vectors = materialize(
+        centred.groupBy("gene").agg(F.map_from_entries(F.collect_list(F.struct("k", "xc"))).alias("__m")).select(
+            F.transform(
+                F.sequence(F.lit(0), F.lit(n_features - 1)),
+                lambda i: F.coalesce(F.element_at(F.col("__m"), i.cast("long")), F.lit(0.0)),
+            ).alias("xc")
+        )
+    )
     b = min(n_features, max(block, component))
     rng = np.random.default_rng(seed)
     basis, _ = np.linalg.qr(rng.standard_normal((n_features, b)))
 
     def apply_cov(v: np.ndarray) -> np.ndarray:
-        table = spark.createDataFrame(
-            [(int(k), int(j), float(v[k, j])) for k in range(v.shape[0]) for j in range(v.shape[1])],
-            "k long, j long, v double",
-        )
-        y = (
-            centred.join(F.broadcast(table), "k")
-            .groupBy("gene", "j").agg(F.sum(F.col("xc") * F.col("v")).alias("y"))
-        )
-        w = (
-            centred.join(y, "gene")
-            .groupBy("k", "j").agg(F.sum(F.col("xc") * F.col("y")).alias("w"))
-            .collect()
-        )
+        shared = spark.sparkContext.broadcast(v)
+        parts = vectors.mapInPandas(lambda it: _partial_products(it, shared), "part array<double>").collect()
+        shared.unpersist()
         out = np.zeros_like(v)
-        for row in w:
-            out[row["k"], row["j"]] = row["w"]
+        for row in parts:
+            out += np.asarray(row["part"]).reshape(v.shape)
         return out
 
     for _ in range(max_iter):
-        product = apply_cov(basis)
-        new_basis, _ = np.linalg.qr(product)
+        new_basis, _ = np.linalg.qr(apply_cov(basis))
         # Converged when the new block spans the old one.
         overlap = np.linalg.svd(basis.T @ new_basis, compute_uv=False)
         basis = new_basis
         if 1.0 - overlap.min() < tol:
             break
     small = basis.T @ apply_cov(basis)
-    values, vectors = np.linalg.eigh((small + small.T) / 2.0)
+    values, vecs = np.linalg.eigh((small + small.T) / 2.0)
     order = np.argsort(values)[::-1]
-    axis = basis @ vectors[:, order[component - 1]]
-    result = _project(centred, axis)
-    return result
+    axis = basis @ vecs[:, order[component - 1]]
+    return _project(centred, axis)
 
 
 def select_variable_genes(scores: DataFrame, percentile: float = 0.99) -> DataFrame:
