@@ -23,6 +23,8 @@ from guidescope.operators.assignment import CONTROL
 from guidescope.operators.stats import RANK_DECIMALS, _p_values, bh_adjust, fisher_combine, mann_whitney, z_scores
 
 CONTROL_PROFILE = "Control-profile"
+# Width of the value buckets that split each gene's running sums (log2 scale).
+RANK_BUCKETS_PER_UNIT = 64
 GUIDE_KEYS = ["condition", "target", "guide"]
 
 
@@ -106,11 +108,27 @@ def gene_rank_tests(table: DataFrame) -> DataFrame:
         .select("condition", "target", "gene", F.round("value", RANK_DECIMALS).alias("v"))
     )
     is_ctrl = F.col("target") == CONTROL
-    per_value = stored.groupBy("condition", "gene", "v", "target").agg(F.count(F.lit(1)).alias("c"))
-    w_le = Window.partitionBy("condition", "gene").orderBy("v").rangeBetween(Window.unboundedPreceding, 0)
-    w_eq = Window.partitionBy("condition", "gene").orderBy("v").rangeBetween(0, 0)
+    per_value = (
+        stored.groupBy("condition", "gene", "v", "target").agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("__b", F.floor(F.col("v") * RANK_BUCKETS_PER_UNIT).cast("long"))
+    )
     cy = F.when(is_ctrl, F.col("c")).otherwise(0)
-    placed = per_value.withColumn("__le", F.sum(cy).over(w_le)).withColumn("__eq", F.sum(cy).over(w_eq))
+    # Control values below each value bucket, from a small (condition, gene,
+    # bucket) table; the running sums then only span one bucket, so a gene
+    # expressed in every cell is spread over many tasks.
+    before = Window.partitionBy("condition", "gene").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        per_value.groupBy("condition", "gene", "__b").agg(F.sum(cy).alias("__nb"))
+        .withColumn("__off", F.coalesce(F.sum("__nb").over(before), F.lit(0)))
+        .drop("__nb")
+    )
+    w_le = Window.partitionBy("condition", "gene", "__b").orderBy("v").rangeBetween(Window.unboundedPreceding, 0)
+    w_eq = Window.partitionBy("condition", "gene", "__b").orderBy("v").rangeBetween(0, 0)
+    placed = (
+        per_value.join(offsets, ["condition", "gene", "__b"])
+        .withColumn("__le", F.col("__off") + F.sum(cy).over(w_le))
+        .withColumn("__eq", F.sum(cy).over(w_eq))
+    )
 
     ctrl = placed.where(is_ctrl).groupBy("condition", "gene").agg(
         F.sum("c").alias("stored_y"), F.sum(F.col("c") ** 3 - F.col("c")).alias("ties_y")
