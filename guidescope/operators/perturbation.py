@@ -227,3 +227,24 @@ def drop_incomplete_genes(table: DataFrame) -> DataFrame:
         table.groupBy("gene").agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(bad).alias("__bad"))
         .where(F.col("__bad") == 0).select("gene", "n_rows")
     )
+
+
+def target_coverage(labels: DataFrame) -> DataFrame:
+    """Per (condition, target): guides, QC-passing cells and replicates behind it, and its thinnest guide.
+
+    A target whose guides carry few cells gives noisy profiles; this table is
+    read before the rankings to see which targets are tested on enough cells.
+    """
+    per_guide = (
+        labels.select("condition", "target", "guide", "sample", "cell").distinct()
+        .groupBy("condition", "target", "guide").agg(F.count(F.lit(1)).alias("__cells"))
+        .groupBy("condition", "target").agg(
+            F.count(F.lit(1)).alias("n_guides"), F.min("__cells").alias("min_cells_per_guide")
+        )
+    )
+    per_target = labels.groupBy("condition", "target").agg(
+        F.count_distinct("sample", "cell").alias("n_cells"), F.count_distinct("replicate").alias("n_replicates")
+    )
+    return per_target.join(per_guide, ["condition", "target"]).select(
+        "condition", "target", "n_guides", "n_cells", "n_replicates", "min_cells_per_guide"
+    )

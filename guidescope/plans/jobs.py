@@ -345,6 +345,11 @@ def pseudobulk_counts(spark: SparkSession, folder: str) -> DataFrame:
     return perturbation.pseudobulk_counts(s.qc_counts, s.labels)
 
 
+def target_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Guides, cells and replicates behind each tested target, after QC."""
+    return perturbation.target_coverage(_screen(spark, folder).labels)
+
+
 def knockdown_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Each target's own expression against control cells."""
     return perturbation.knockdown_efficiency(_screen(spark, folder).perturbation_table)

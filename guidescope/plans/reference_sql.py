@@ -434,6 +434,18 @@ SELECT condition, target, n_cells, target_mean, control_mean,
        CASE WHEN control_mean <> 0 THEN target_mean / control_mean END AS ratio
 FROM kd""")
 
+TARGET_COVERAGE_SQL = _query(TABLE + """,
+lab AS (SELECT DISTINCT sample, cell, split_part(sample, '_', 2) AS condition,
+               'rep' || split_part(sample, '_', 3) AS replicate, guide, target FROM labels),
+per_guide AS (SELECT condition, target, guide, count(DISTINCT (sample, cell)) AS n FROM lab
+              GROUP BY condition, target, guide)""", """
+SELECT t.condition, t.target,
+       (SELECT count(*) FROM per_guide g WHERE g.condition = t.condition AND g.target = t.target) AS n_guides,
+       count(DISTINCT (t.sample, t.cell)) AS n_cells, count(DISTINCT t.replicate) AS n_replicates,
+       (SELECT min(n) FROM per_guide g WHERE g.condition = t.condition AND g.target = t.target)
+         AS min_cells_per_guide
+FROM lab t GROUP BY t.condition, t.target""")
+
 
 def reference_queries() -> dict[str, str]:
     """Job name to the DuckDB SQL of its result."""
@@ -480,4 +492,5 @@ def reference_queries() -> dict[str, str]:
         "group_mean_profile": GROUP_MEAN_PROFILE_SQL,
         "pseudobulk_counts": PSEUDOBULK_COUNTS_SQL,
         "knockdown_efficiency": KNOCKDOWN_EFFICIENCY_SQL,
+        "target_coverage": TARGET_COVERAGE_SQL,
     }
