@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guidescope.functions.frames import with_scalars
+from guidescope.session import materialize
 
 
 def axis_sizes(genes: DataFrame, cells: DataFrame) -> DataFrame:
@@ -134,6 +135,28 @@ def common_genes(names: DataFrame) -> DataFrame:
     )
 
 
+def cell_positions(cells: DataFrame) -> DataFrame:
+    """(sample, cell, __pos): each cell's 0-based position in its sample's ascending barcode order.
+
+    The cells are range-partitioned and sorted by (sample, cell), numbered in
+    each partition, and shifted by the number of the sample's cells in earlier
+    partitions (a small table with one row per partition and sample).  A
+    sample with very many cells is therefore numbered by many tasks.
+    """
+    ordered = materialize(
+        cells.repartitionByRange("sample", "cell").sortWithinPartitions("sample", "cell")
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__id", F.monotonically_increasing_id())
+    )
+    parts = ordered.groupBy("sample", "__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))
+    before = Window.partitionBy("sample").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    # One row per (partition, sample) boundary: bounded by partitions plus samples.
+    return ordered.join(F.broadcast(offsets.select("sample", "__part", "__first", "__offset")), ["sample", "__part"]).select(
+        "sample", "cell", (F.col("__offset") + F.col("__id") - F.col("__first")).alias("__pos")
+    )
+
+
 def wide_matrix(qc_counts: DataFrame, kept_genes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Dense genes-by-cells rows per sample: ``(wide, header)``.
 
@@ -143,7 +166,7 @@ def wide_matrix(qc_counts: DataFrame, kept_genes: DataFrame) -> tuple[DataFrame,
     tools that need dense text; each row holds one value per cell of its sample.
     """
     cells = qc_counts.select("sample", "cell").distinct()
-    pos = cells.withColumn("__pos", F.row_number().over(Window.partitionBy("sample").orderBy("cell")) - 1)
+    pos = cell_positions(cells)
     n_cells = cells.groupBy("sample").agg(F.count(F.lit(1)).alias("__n"))
     header = pos.groupBy("sample").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("__pos", "cell"))), lambda s: s["cell"]).alias("cells")
