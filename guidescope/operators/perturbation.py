@@ -20,6 +20,9 @@ from guidescope.operators.assignment import CONTROL
 from guidescope.operators.normalize import normalize_log2
 from guidescope.session import materialize
 
+# Successive widths of the top-fraction bracket, in units of the sketch's rank error.
+BRACKET_WIDENINGS = (1, 8, 64)
+
 LABEL_COLUMNS = ["sample", "cell", "condition", "replicate", "guide", "target", "is_control"]
 TABLE_COLUMNS = ["sample", "cell", "condition", "replicate", "guide", "target", "is_control", "gene", "value"]
 
@@ -80,16 +83,22 @@ def top_fraction_cells(table: DataFrame, fraction: float = 0.25, accuracy: int =
     if k <= 0:
         return scores.limit(0)
     level = 1.0 - k / n_cells
-    lo_level, hi_level = max(0.0, level - 2 * eps), min(1.0, level + 2 * eps)
-    bounds = scores.agg(F.percentile_approx("score", [lo_level, hi_level], accuracy).alias("b")).first()["b"]
-    lo, hi = float(bounds[0]), float(bounds[1])
-    counts = scores.agg(
-        F.count_if(F.col("score") > hi).alias("above"),
-        F.count_if((F.col("score") >= lo) & (F.col("score") <= hi)).alias("inside"),
-    ).first()
-    if not (counts["above"] <= k <= counts["above"] + counts["inside"]):
-        lo, hi = -math.inf, math.inf
-        counts = {"above": 0}
+    lo, hi, counts = -math.inf, math.inf, {"above": 0}
+    # Widen the bracket until exact counts confirm it holds the k-th score; only
+    # if no bracket does (say, a tie spanning more cells than the widest one)
+    # are all cells ranked.
+    for widen in BRACKET_WIDENINGS:
+        margin = 2 * eps * widen
+        levels = [max(0.0, level - margin), min(1.0, level + margin)]
+        bounds = scores.agg(F.percentile_approx("score", levels, accuracy).alias("b")).first()["b"]
+        b_lo, b_hi = float(bounds[0]), float(bounds[1])
+        found = scores.agg(
+            F.count_if(F.col("score") > b_hi).alias("above"),
+            F.count_if((F.col("score") >= b_lo) & (F.col("score") <= b_hi)).alias("inside"),
+        ).first()
+        if found["above"] <= k <= found["above"] + found["inside"]:
+            lo, hi, counts = b_lo, b_hi, found
+            break
     need = k - counts["above"]
     above = scores.where(F.col("score") > hi)
     inside = scores.where((F.col("score") >= lo) & (F.col("score") <= hi))

@@ -83,3 +83,23 @@ def test_common_genes_keeps_all_zero_gene(spark):
         [("a", "A"), ("a", "B"), ("a", "C"), ("b", "B"), ("b", "C"), ("b", "D")], "sample string, unique_name string"
     )
     assert sorted(r["gene"] for r in counts.common_genes(names).collect()) == ["B", "C"]
+
+
+def _scored_table(spark, scores):
+    rows = [("s", f"c{i}", "G", float(v)) for i, v in enumerate(scores)]
+    return spark.createDataFrame(rows, "sample string, cell string, gene string, value double")
+
+
+def test_top_fraction_hand_cases(spark):
+    from guidescope.operators.perturbation import top_fraction_cells
+
+    seven = top_fraction_cells(_scored_table(spark, [5, 1, 7, 3, 2, 6, 4])).collect()
+    assert [(r["cell"], r["score"]) for r in seven] == [("c2", 7.0)]
+    assert top_fraction_cells(_scored_table(spark, [1, 2, 3])).count() == 0
+
+
+def test_top_fraction_all_tied_breaks_ties_by_cell(spark):
+    from guidescope.operators.perturbation import top_fraction_cells
+
+    kept = sorted(r["cell"] for r in top_fraction_cells(_scored_table(spark, [2.0] * 12)).collect())
+    assert kept == ["c0", "c1", "c10"]
