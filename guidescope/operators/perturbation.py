@@ -153,17 +153,24 @@ def guide_median_profile(table: DataFrame, genes: DataFrame) -> DataFrame:
         .select(*keys, "gene", "value", F.lit(1).cast("long").alias("freq"))
     )
     n_stored = stored.groupBy(*keys, "gene").agg(F.count(F.lit(1)).alias("__stored"))
-    zeros = (
+    grid = (
         _groups_by_genes(groups, gene_set, [*keys, "n_cells"])
         .join(n_stored, [*keys, "gene"], "left")
-        .select(
-            *keys, "gene", F.lit(0.0).alias("value"),
-            (F.col("n_cells") - F.coalesce(F.col("__stored"), F.lit(0))).cast("long").alias("freq"),
-        )
+        .withColumn("__stored", F.coalesce(F.col("__stored"), F.lit(0)))
+    )
+    # Zeros sort first; when they are more than half the cells both middle
+    # values are 0, so only the other pairs need the exact percentile.
+    zero_major = (F.col("n_cells") - F.col("__stored")) * 2 > F.col("n_cells")
+    zero_medians = grid.where(zero_major).select(*keys, "gene", F.lit(0.0).alias("median"))
+    rest = grid.where(~zero_major)
+    zeros = rest.select(
+        *keys, "gene", F.lit(0.0).alias("value"), (F.col("n_cells") - F.col("__stored")).cast("long").alias("freq")
     )
-    return stored.unionByName(zeros).groupBy(*keys, "gene").agg(
+    needed = stored.join(rest.select(*keys, "gene"), [*keys, "gene"], "left_semi")
+    exact = needed.unionByName(zeros).groupBy(*keys, "gene").agg(
         F.percentile("value", 0.5, F.col("freq")).alias("median")
-    ).select("condition", "target", "guide", "is_control", "gene", "median")
+    )
+    return zero_medians.unionByName(exact).select("condition", "target", "guide", "is_control", "gene", "median")
 
 
 def control_profile(medians: DataFrame) -> DataFrame:

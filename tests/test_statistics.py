@@ -127,10 +127,11 @@ def test_select_variable_genes_example(spark):
 def test_median_counts_missing_cells_as_zero(spark):
     rows = [("s", f"c{i}", "iPSC", "T1", "g1", False, "G", v) for i, v in [(0, 3.0), (1, 5.0)]]
     rows += [("s", "c2", "iPSC", "T1", "g1", False, "H", 1.0), ("s", "c3", "iPSC", "T1", "g1", False, "H", 1.0)]
+    rows += [("s", "c1", "iPSC", "T1", "g1", False, "K", 9.0)]
     table = spark.createDataFrame(
         rows, "sample string, cell string, condition string, target string, guide string, is_control boolean, "
         "gene string, value double",
     )
-    genes = spark.createDataFrame([("G",), ("H",)], "gene string")
+    genes = spark.createDataFrame([("G",), ("H",), ("K",)], "gene string")
     got = {r["gene"]: r["median"] for r in guide_median_profile(table, genes).collect()}
-    assert got == {"G": pytest.approx(1.5), "H": pytest.approx(0.5)}
+    assert got == {"G": pytest.approx(1.5), "H": pytest.approx(0.5), "K": 0.0}
