@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import pandas as pd
+
 
 def text_groups(texts: Iterable[str | None], chars: int) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``chars`` characters; None becomes the empty text.
@@ -20,3 +22,23 @@ def text_groups(texts: Iterable[str | None], chars: int) -> Iterator[list[str]]:
         total += len(text)
     if group:
         yield group
+
+
+def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Whole groups of equal keys from batches in which their rows are adjacent."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        new = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy().nonzero()[0].tolist()
+        if held and tuple(held[-1][keys].iloc[-1]) == tuple(batch[keys].iloc[0]):
+            new = new[1:]
+        for start, end in zip([0, *new] if not new or new[0] else new, [*(new if not new or new[0] else new[1:]), len(batch)]):
+            if held and start in new:
+                group = pd.concat(held) if len(held) > 1 else held[0]
+                yield tuple(group[keys].iloc[0]), group
+                held = []
+            held.append(batch.iloc[start:end])
+    if held:
+        group = pd.concat(held) if len(held) > 1 else held[0]
+        yield tuple(group[keys].iloc[0]), group
