@@ -9,10 +9,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guidescope.llm import bpe, identifiers, language, mixing, near_duplicates
+from guidescope.llm import bpe, identifiers, language, mixing, near_duplicates, neighbours, quality, repeated_passages, top_products
 
 # Weights that the sources take in turn, and the size of the mix against that of all sources.
 MIX_WEIGHTS, MIX_SHARE = [5, 2, 1], 1.5
+# Passages of this many bytes are removed where they occur again.
+PASSAGE_BYTES = 400
+# Documents from this score on count as good.
+LEAST_QUALITY = 0.3
+# Every n-th vector is a query of the searches, for its k best rows.
+QUERY_EVERY, NEIGHBOURS = 20, 20
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,6 +78,42 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.similar_groups(table(spark, folder, "documents"))
 
 
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors with the largest whole-number inner products, for every n-th vector."""
+    vectors = table(spark, folder, "embeddings")
+    return top_products.top_products(vectors, F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS, scale=64)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by rules learned from four fifths of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    rules = quality.fit_rules(docs, table(spark, folder, "labels").where(~in_fold("doc_id", 5, 0)), "quality")
+    scored = quality.score_quality(docs, rules)
+    return scored.select("doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest vectors by inner product, for every n-th vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % QUERY_EVERY == 0, NEIGHBOURS)
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur again anywhere."""
+
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, found in zip(texts, spans):
+            data = (text or "").encode()
+            removed = repeated_passages.merged(found) if found is not None else []
+            kept = b"".join(data[a:b] for a, b in zip([0, *(b for _, b in removed)], [*(a for a, _ in removed), len(data)]))
+            rows.append((len(data), len(data) - len(kept), len(removed), hashlib.sha256(kept).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    docs = repeated_passages.with_repeated_spans(table(spark, folder, "documents"), PASSAGE_BYTES)
+    return docs.select("doc_id", cut("text", "spans").alias("d")).select("doc_id", "d.*")
+
+
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     codec = bpe.load_codec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
