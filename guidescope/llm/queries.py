@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guidescope.llm import bpe, identifiers, language, mixing, near_duplicates, neighbours, quality, repeated_passages, top_products
+from guidescope.llm import bpe, identifiers, language, mixing, near_duplicates, neighbours, pages, quality, repeated_passages, top_products
+from guidescope.llm.labelled_pages import labelled_pages
 
 # Weights that the sources take in turn, and the size of the mix against that of all sources.
 MIX_WEIGHTS, MIX_SHARE = [5, 2, 1], 1.5
@@ -78,6 +79,13 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.similar_groups(table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    model = pages.fit_content_model(spark.createDataFrame([(page,) for page in labelled_pages()], "html string"))
+    text = pages.main_text_column(F.col("html"), model, spark)
+    return table(spark, folder, "pages").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def largest_products(spark: SparkSession, folder: str) -> DataFrame:
     """The vectors with the largest whole-number inner products, for every n-th vector."""
     vectors = table(spark, folder, "embeddings")
