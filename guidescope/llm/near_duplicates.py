@@ -81,17 +81,18 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def slot_frequencies(counts: DataFrame) -> np.ndarray:
-    """Sum of all tasks' counts by slot; the driver gets at most 16 arrays."""
+    """Sum of all tasks' counts by slot; the driver gets four arrays of fixed size."""
 
     def add(batches):
         total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
             for part in batch["counts"]:
                 total += np.frombuffer(part, dtype=np.uint8)
-        yield pd.DataFrame({"total": [total.tobytes()]})
+        # Single precision keeps the order of magnitude, which is all that the order needs.
+        yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
 
-    parts = counts.repartition(16).mapInPandas(add, "total binary").collect()
-    return np.sum([np.frombuffer(row["total"], dtype=np.int64) for row in parts], axis=0)
+    parts = counts.select("counts").repartition(4).mapInPandas(add, "total binary").toLocalIterator()
+    return sum((np.frombuffer(row["total"], dtype=np.float32) for row in parts), np.zeros(SLOTS, dtype=np.float32))
 
 
 def in_global_order(grams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
