@@ -32,7 +32,7 @@ GROUP_CHARS = 1_000_000
 # The filter that tells which regions are needed as text; when full, it lets more pass.
 FILTER_BITS = 1 << 25
 # Regions of one anchor in a block, and bytes in a shard's suffix array.
-BLOCK, SHARD_BYTES = 8192, 4_000_000
+BLOCK, SHARD_BYTES = 8192, 2_000_000
 # Regions that a task remembers, so that it sends equal ones once.
 SEEN_REGIONS = 1_000_000
 
