@@ -89,22 +89,20 @@ def build_count_matrix(entries: DataFrame, genes: DataFrame, cells: DataFrame) -
 
     Triples whose index has no axis line drop out in the inner joins; repeated
     coordinates add up first, so each join sees one row per coordinate.  The
-    triples are hash-partitioned once on (sample, gene_idx): that partitioning
-    serves both the coordinate sum and the join to the gene axis, so the
-    largest table is shuffled twice in all (here and for the barcode join),
-    and a sample holding a large share of the rows spreads over all tasks.
-    The axis sides are planned as shuffled hash joins, never as broadcasts
-    of the triples.
+    triples are hash-partitioned on (sample, cell_idx), which no common gene can
+    skew; that serves both the coordinate sum and the barcode join.  The join to
+    the gene axis follows, where adaptive execution splits a gene seen in very
+    many cells.  Hash tables are built on the axes, never on the triples.
     """
     summed = (
-        entries.repartition("sample", "gene_idx")
+        entries.repartition("sample", "cell_idx")
         .groupBy("sample", "gene_idx", "cell_idx").agg(F.sum("value").alias("value"))
         .where(F.col("value") != 0)
     )
     names = make_unique_gene_names(genes).select("sample", "gene_idx", "gene_id", F.col("unique_name").alias("gene"))
-    labelled = summed.hint("shuffle_hash").join(names, ["sample", "gene_idx"])
+    barcodes = cells.select("sample", "cell_idx", "cell").hint("shuffle_hash")
     return (
-        labelled.hint("shuffle_hash").join(cells.select("sample", "cell_idx", "cell"), ["sample", "cell_idx"])
+        summed.join(barcodes, ["sample", "cell_idx"]).join(names.hint("shuffle_hash"), ["sample", "gene_idx"])
         .select("sample", "cell", "gene", "gene_id", "value")
     )
 

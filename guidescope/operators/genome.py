@@ -9,14 +9,18 @@ is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guidescope.functions.columns import reverse_complement
 
 VALID_GUIDE = r"^[ACGT]+$"
-# Largest number of strand patterns sent to every task (about 60 bytes each).
-MAX_BROADCAST_PATTERNS = 2_000_000
+# Strand patterns sent to every task at once (about 60 bytes each); larger libraries are scanned in turns.
+PATTERN_BLOCK = 2_000_000
+# Bases that fit into one packed integer; longer guides are found by these and then compared in full.
+PACKED_BASES = 32
 
 
 def distinct_guides(calls: DataFrame) -> DataFrame:
@@ -67,10 +71,10 @@ def _pack(seq: str) -> int:
     return code
 
 
-def _scan_chunks(batches, table: dict[int, dict[int, list[tuple[str, str]]]]):
+def _scan_chunks(batches, table: dict[int, dict[int, list[tuple[str, str, str]]]]):
     """Yield the exact hits of the pattern table in each extended chunk.
 
-    ``table`` maps a pattern length to {packed pattern: [(guide, strand), ...]}.
+    ``table`` maps a pattern length to {packed first bases: [(guide, strand, pattern), ...]}.
     Every window of each length is packed into one integer with NumPy and
     looked up in the sorted pattern codes; a window holding a non-ACGT letter
     is masked out.
@@ -93,14 +97,16 @@ def _scan_chunks(batches, table: dict[int, dict[int, list[tuple[str, str]]]]):
                 if n_win <= 0:
                     continue
                 packed = np.zeros(n_win, dtype=np.uint64)
-                for i in range(length):
+                for i in range(min(length, PACKED_BASES)):
                     packed = (packed << np.uint64(2)) | vals[i:i + n_win]
                 clean = (bad[length:length + n_win] - bad[:n_win]) == 0
                 idx = np.searchsorted(codes, packed)
                 idx[idx >= len(codes)] = 0
                 found = np.nonzero(clean & (codes[idx] == packed))[0]
                 for pos in found:
-                    for guide, strand in table[length][int(packed[pos])]:
+                    for guide, strand, pattern in table[length][int(packed[pos])]:
+                        if length > PACKED_BASES and ext[pos:pos + length] != pattern:
+                            continue
                         out["guide"].append(guide)
                         out["chrom"].append(chrom)
                         out["start"].append(int(offset) + int(pos))
@@ -110,38 +116,36 @@ def _scan_chunks(batches, table: dict[int, dict[int, list[tuple[str, str]]]]):
             yield pd.DataFrame(out).astype({"start": "int64", "end": "int64"})
 
 
-def locate_guides(guides: DataFrame, genome: DataFrame) -> DataFrame:
+def locate_guides(guides: DataFrame, genome: DataFrame, block: int = PATTERN_BLOCK) -> DataFrame:
     """Every exact hit of each guide on either strand: (guide, chrom, start, end, strand).
 
-    ``guides`` holds one column ``guide`` of distinct upper-case sequences of at
-    most 32 bases.  The pattern table (both strands of every guide) is bounded
-    by the guide library; after a size check it is broadcast, and the genome
-    chunks are scanned in parallel tasks that emit only the hits, so nothing
-    proportional to the genome is shuffled.
+    ``guides`` holds one column ``guide`` of distinct upper-case sequences.  The
+    patterns (both strands of every guide) are broadcast ``block`` at a time, and
+    the genome chunks are scanned in parallel tasks that emit only the hits.
     """
     spark = guides.sparkSession
     patterns = guide_patterns(guides)
-    n_patterns = patterns.count()
-    if n_patterns > MAX_BROADCAST_PATTERNS:
-        raise ValueError(f"{n_patterns} guide patterns exceed the broadcast limit {MAX_BROADCAST_PATTERNS}")
-    table: dict[int, dict[int, list[tuple[str, str]]]] = {}
-    max_len = 0
-    for row in patterns.toLocalIterator():
-        length = len(row["pattern"])
-        if length > 32:
-            raise ValueError(f"guide longer than 32 bases: {row['guide']}")
-        max_len = max(max_len, length)
-        table.setdefault(length, {}).setdefault(_pack(row["pattern"]), []).append((row["guide"], row["strand"]))
-    if not table:
+    n_patterns, max_len = patterns.agg(F.count(F.lit(1)), F.max(F.length("pattern"))).first()
+    if not n_patterns:
         return spark.createDataFrame([], HIT_SCHEMA)
-    shared = spark.sparkContext.broadcast(table)
     chunks = extended_chunks(genome, max_len - 1)
     # Scanning is CPU-bound: spread the chunks over every core.
     chunks = chunks.repartition(max(spark.sparkContext.defaultParallelism * 2, 1), "chrom", "offset")
-    hits = chunks.mapInPandas(lambda batches: _scan_chunks(batches, shared.value), HIT_SCHEMA)
+    n_blocks = -(-n_patterns // block)
+    blocks = [patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(n_blocks)) == b) for b in range(n_blocks)]
+    hits = reduce(DataFrame.union, [_hits_of_block(chunks, patterns_of_block) for patterns_of_block in blocks])
     return hits.dropDuplicates(["guide", "chrom", "start"])
 
 
+def _hits_of_block(chunks: DataFrame, patterns: DataFrame) -> DataFrame:
+    table: dict[int, dict[int, list[tuple[str, str, str]]]] = {}
+    for row in patterns.toLocalIterator():
+        found = table.setdefault(len(row["pattern"]), {}).setdefault(_pack(row["pattern"][:PACKED_BASES]), [])
+        found.append((row["guide"], row["strand"], row["pattern"]))
+    shared = chunks.sparkSession.sparkContext.broadcast(table)
+    return chunks.mapInPandas(lambda batches: _scan_chunks(batches, shared.value), HIT_SCHEMA)
+
+
 def resolve_unique_hits(guides: DataFrame, hits: DataFrame) -> DataFrame:
     """One row per guide: its hit count, and coordinates only when there is exactly one hit."""
     per_guide = hits.groupBy("guide").agg(

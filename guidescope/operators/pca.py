@@ -134,6 +134,8 @@ def pca_gene_scores_iterative(
         basis = new_basis
         if 1.0 - overlap.min() < tol:
             break
+    else:
+        raise RuntimeError(f"the principal directions did not converge in {max_iter} steps")
     small = basis.T @ apply_cov(basis)
     values, vecs = np.linalg.eigh((small + small.T) / 2.0)
     order = np.argsort(values)[::-1]

@@ -60,7 +60,8 @@ def rank_sum_test(pooled: DataFrame, keys: list[str]) -> DataFrame:
     of that value in the two samples (several rows may share a value).  Returns
     keys, n1, n2, stat (U of the first sample) and p_value.  Exact null without
     ties and with both sizes up to 8; otherwise the normal approximation with tie
-    correction and continuity 0.5; all values tied gives p = 1.
+    correction and continuity 0.5; all values tied gives p = 1, and without a
+    value on either side there is nothing to test, so p is NULL.
     """
     spark = pooled.sparkSession
     per_value = pooled.withColumn("v", F.round("v", RANK_DECIMALS)).groupBy(*keys, "v").agg(
@@ -96,7 +97,8 @@ def _p_values(sums: DataFrame, keys: list[str], spark: SparkSession) -> DataFram
         & F.col("__sf").isNotNull()
     )
     p = (
-        F.when(use_exact, F.least(F.lit(1.0), 2.0 * F.col("__sf")))
+        F.when((F.col("n1") == 0) | (F.col("n2") == 0), F.lit(None).cast("double"))
+        .when(use_exact, F.least(F.lit(1.0), 2.0 * F.col("__sf")))
         .when(F.coalesce(var, F.lit(0.0)) <= 0, F.lit(1.0))
         .otherwise(normal_p)
     )
@@ -180,13 +182,11 @@ def bh_adjust(df: DataFrame, keys: list[str], p: str = "p_value", q: str = "q_va
     ``q_i = min_{j >= i} p_(j) * m / j`` capped at 1, with ``m`` the number of
     non-NULL p-values in the group.  Tied p-values get equal q-values.
     """
-    valid = df.where(F.col(p).isNotNull())
-    by_p = Window.partitionBy(*keys).orderBy(F.col(p).asc())
-    ranked = valid.withColumn("__i", F.row_number().over(by_p)).withColumn(
-        "__m", F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    by_p = Window.partitionBy(*keys).orderBy(F.col(p).asc_nulls_last())
+    ranked = df.withColumn("__i", F.row_number().over(by_p)).withColumn(
+        "__m", F.count(F.col(p)).over(Window.partitionBy(*keys))
     )
     raw = F.col(p) * F.col("__m") / F.col("__i")
     tail = Window.partitionBy(*keys).orderBy(F.col("__i").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    adjusted = ranked.withColumn(q, F.least(F.lit(1.0), F.min(raw).over(tail))).drop("__i", "__m")
-    missing = df.where(F.col(p).isNull()).withColumn(q, F.lit(None).cast("double"))
-    return adjusted.unionByName(missing)
+    q_value = F.when(F.col(p).isNotNull(), F.least(F.lit(1.0), F.min(raw).over(tail)))
+    return ranked.withColumn(q, q_value).drop("__i", "__m")

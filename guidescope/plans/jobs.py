@@ -405,6 +405,6 @@ def run_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def guide_calls_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Kept guide call lines, ingested from the folder's call files as a resumable stream."""
+    """Kept guide call lines, ingested from the files of the call table as a resumable stream."""
     out = workspace(spark, "guide-calls-stream")
-    return ingest_guide_calls(spark, folder, f"{out}/table", f"{out}/checkpoint", file_glob="guide_calls*.parquet")
+    return ingest_guide_calls(spark, f"{folder}/guide_calls.parquet", f"{out}/table", f"{out}/checkpoint")

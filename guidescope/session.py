@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
@@ -46,20 +45,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a reused intermediate result.
 
-    With a checkpoint folder configured (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``) the rows are written there once as
-    Parquet and read back: a lost executor then costs a re-read of the written
-    files, not a rerun of the upstream plan, and adaptive execution plans the
-    next stages from the real sizes.  Without one the frame is cached in
-    memory and on local disk; a lost block is then recomputed from its lineage.
+    The rows are written once as Parquet to the shared checkpoint folder (see
+    ``workspace``) and read back: a lost executor then costs a re-read of the
+    written files, not a rerun of the upstream plan, and adaptive execution
+    plans the next stages from the real sizes.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder is None:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{folder.rstrip('/')}/guidescope-{uuid.uuid4().hex}"
+    path = workspace(df.sparkSession, "guidescope")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def workspace(spark: SparkSession, name: str) -> str:
