@@ -29,7 +29,7 @@ TRAINING_ROWS = 5_000
 # Bounds of the model, per language: words, and n-grams of each length.
 WORDS, GRAMS, LONGEST_GRAM = 20_000, 5_000, 4
 # Scores of unseen words kept per Python worker; emptied when full.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 MOST_CHARS = 40
 
 
@@ -67,33 +67,42 @@ class LanguageModel:
     def __init__(self, counts: pd.DataFrame):
         self.langs = sorted(counts["lang"].unique())
         at = {name: k for k, name in enumerate(self.langs)}
-        self.tables: list[dict[str, np.ndarray]] = []
+        # Row 0 scores nothing; words and n-grams point to the rows of one table.
+        self.words: dict[str, int] = {}
+        self.grams: dict[str, int] = {}
+        scores = [np.zeros((1, len(self.langs)))]
         for n in range(LONGEST_GRAM + 1):
             part = counts[counts["n"] == n]
             names = {g: k for k, g in enumerate(part["gram"].unique())}
+            at_row = sum(map(len, scores))
+            (self.grams if n else self.words).update((g, at_row + k) for g, k in names.items())
             table = np.full((len(names), len(self.langs)), 0.5)
             table[part["gram"].map(names), part["lang"].map(at)] += part["count"]
             table = np.log(table / table.sum(axis=0)) if len(table) else table
-            self.tables.append(dict(zip(names, table)))
+            # N-grams of length n overlap n times.
+            scores.append(table / max(1, n))
+        self.scores = np.concatenate(scores)
         self.forget()
 
     def forget(self) -> None:
         self.row_of: dict[str, int] = {}
         self.rows = np.zeros((0, len(self.langs)))
 
-    def word_score(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, backing off to n-grams."""
-        known = self.tables[0].get(word)
-        if known is not None:
-            return known
-        marked, total = f"<{word}>", np.zeros(len(self.langs))
-        for i in range(len(marked) - 1):
-            for n in range(min(LONGEST_GRAM, len(marked) - i), 0, -1):
-                score = self.tables[n].get(marked[i : i + n])
-                if score is not None:
-                    total = total + score / n
-                    break
-        return total
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log frequencies of words in each language, unseen ones backing off to their n-grams."""
+        rows, starts, grams = [], [], self.grams
+        for word in words:
+            starts.append(len(rows))
+            rows.append(self.words.get(word, 0))
+            if not rows[-1]:
+                marked = f"<{word}>"
+                for i in range(len(marked) - 1):
+                    for end in range(i + LONGEST_GRAM, i, -1):
+                        row = grams.get(marked[i:end])
+                        if row is not None:
+                            rows.append(row)
+                            break
+        return np.add.reduceat(self.scores[rows], starts) if words else self.scores[:0]
 
     def predict(self, texts) -> pd.DataFrame:
         """``lang_pred`` and ``score`` (the language's posterior probability) of whole texts."""
@@ -125,9 +134,8 @@ class LanguageModel:
             wider = np.zeros((2 * (at + len(words)), len(self.langs)))
             wider[:at] = self.rows[:at]
             self.rows = wider
-        for k, word in enumerate(words, at):
-            self.rows[k] = self.word_score(word)
-            self.row_of[word] = k
+        self.rows[at : at + len(words)] = self.word_scores(words)
+        self.row_of.update(zip(words, range(at, at + len(words))))
 
 
 def fit_language_model(labelled: DataFrame, key: str = "doc_id", lang: str = "lang", text: str = "text", rows: int = TRAINING_ROWS) -> LanguageModel:
