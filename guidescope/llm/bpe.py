@@ -373,7 +373,22 @@ def encode_column(text: Column, codec) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(codec.value.encode_all(texts)), dtype=object)
+        return pd.Series([ids.astype(np.int32) for ids in codec.value.encode_all(texts)], dtype=object)
+
+    return encode(text)
+
+
+def checked_tokens_column(text: Column, codec) -> Column:
+    """Struct of ``token_ids`` and ``restored``, which tells that decoding them gives the text back.
+
+    One function does both, so that a task holds one codec and its cache.
+    """
+
+    @F.pandas_udf("token_ids array<int>, restored boolean")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        ids = [own.astype(np.int32) for own in codec.value.encode_all(texts)]
+        restored = [codec.value.decode(own.tolist()) == (text or "") for own, text in zip(ids, texts)]
+        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
 
     return encode(text)
 
