@@ -84,9 +84,10 @@ def mix_documents(docs: DataFrame, weights: list[float], budget_share: float, se
     """The documents of the mix with all their columns; one taken twice stands there twice.
 
     A document that the end of the budget cuts is in the mix if at least half of it was taken.
+    Rows that share a key share its fate: each is taken in every pass that takes one of them.
     """
     chosen = fair_queue(docs, weights, budget_share, seed, key).where((F.col("taken") > 0) & (2 * F.col("taken") >= F.col("size")))
-    copies = chosen.groupBy(F.col(key).alias("__key")).agg(F.count("*").cast("int").alias("__copies"))
+    copies = chosen.groupBy(F.col(key).alias("__key")).agg(F.size(F.collect_set("pass")).alias("__copies"))
     return (
         docs.join(copies, F.col(key) == F.col("__key"))
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
