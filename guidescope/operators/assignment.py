@@ -45,12 +45,18 @@ def split_targets_controls(kept_calls: DataFrame, resolved: DataFrame) -> DataFr
     )
 
 
-def assign_guides(split_calls: DataFrame, overlaps: DataFrame, lookup: DataFrame) -> DataFrame:
+def assign_guides(
+    split_calls: DataFrame, overlaps: DataFrame, lookup: DataFrame | None, *, repeated_as_controls: bool = True
+) -> DataFrame:
     """One row per distinct (call, target name); controls are labelled 'Control'.
 
     A placed guide overlapping no gene keeps one row with NULL target; a gene
     ID missing from the lookup drops its row; an ID with several names fans out.
+    Without a lookup the gene IDs themselves are the targets.  Guides with
+    several places in the genome are controls, or left out on request.
     """
+    if not repeated_as_controls:
+        split_calls = split_calls.where(F.col("n_hits") <= 1)
     base = split_calls.select(
         "sample", "cell", F.col("barcode").alias("guide"), "read_count", "n_hits", "chrom", "start", "end",
         "is_control",
@@ -61,8 +67,12 @@ def assign_guides(split_calls: DataFrame, overlaps: DataFrame, lookup: DataFrame
     guide_genes = overlaps.select("guide", F.col("gene_id").alias("target_id")).distinct()
     placed = base.where(~F.col("is_control")).join(guide_genes, "guide", "left")
     no_gene = placed.where(F.col("target_id").isNull()).withColumn("target", F.lit(None).cast("string"))
-    names = lookup.select(F.col("gene_id").alias("target_id"), F.col("gene_name").alias("target")).distinct()
-    named = placed.where(F.col("target_id").isNotNull()).join(names, "target_id")
+    named = placed.where(F.col("target_id").isNotNull())
+    if lookup is None:
+        named = named.withColumn("target", F.col("target_id"))
+    else:
+        names = lookup.select(F.col("gene_id").alias("target_id"), F.col("gene_name").alias("target")).distinct()
+        named = named.join(names, "target_id")
     cols = ["sample", "cell", "guide", "read_count", "n_hits", "chrom", "start", "end", "target_id", "target",
             "is_control"]
     return controls.select(*cols).unionByName(no_gene.select(*cols)).unionByName(named.select(*cols)).distinct()

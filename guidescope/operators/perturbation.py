@@ -9,8 +9,6 @@ denominators from the number of cells in a group, never from stored rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +18,6 @@ from guidescope.operators.assignment import CONTROL
 from guidescope.operators.normalize import normalize_log2
 from guidescope.session import materialize
 
-# Successive widths of the top-fraction bracket, in units of the sketch's rank error.
-BRACKET_WIDENINGS = (1, 8, 64)
-
 LABEL_COLUMNS = ["sample", "cell", "condition", "replicate", "guide", "target", "is_control"]
 TABLE_COLUMNS = ["sample", "cell", "condition", "replicate", "guide", "target", "is_control", "gene", "value"]
 
@@ -66,45 +61,29 @@ def cell_scores(table: DataFrame) -> DataFrame:
     )
 
 
-def top_fraction_cells(table: DataFrame, fraction: float = 0.25, accuracy: int = 10_000) -> DataFrame:
+def top_fraction_cells(table: DataFrame, fraction: float = 0.25) -> DataFrame:
     """The floor(fraction * N) cells with the largest scores, ties by ascending sample then cell.
 
-    A global sort would end in one task, so the cut is found in two passes:
-    approximate quantiles bracket the k-th largest score within a few hundredths
-    of a percent of the cells, exact counts confirm the bracket, and only the
-    cells inside it are ranked exactly.  Everything above the bracket is kept
-    without ranking.
+    Cells are spread over tasks by ranges of that order, so the sizes of the
+    ranges tell which of them are kept whole.  Only the range that holds the cut
+    is ranked, and cells of equal score fall into different ranges too.
     """
-    # One row per cell, read by the count, the bracketing and the final cut.
-    scores = materialize(cell_scores(table))
-    eps = 2.0 / accuracy
-    n_cells = scores.count()
-    k = math.floor(fraction * n_cells)
-    if k <= 0:
-        return scores.limit(0)
-    level = 1.0 - k / n_cells
-    lo, hi, counts = -math.inf, math.inf, {"above": 0}
-    # Widen the bracket until exact counts confirm it holds the k-th score; only
-    # if no bracket does (say, a tie spanning more cells than the widest one)
-    # are all cells ranked.
-    for widen in BRACKET_WIDENINGS:
-        margin = 2 * eps * widen
-        levels = [max(0.0, level - margin), min(1.0, level + margin)]
-        bounds = scores.agg(F.percentile_approx("score", levels, accuracy).alias("b")).first()["b"]
-        b_lo, b_hi = float(bounds[0]), float(bounds[1])
-        found = scores.agg(
-            F.count_if(F.col("score") > b_hi).alias("above"),
-            F.count_if((F.col("score") >= b_lo) & (F.col("score") <= b_hi)).alias("inside"),
-        ).first()
-        if found["above"] <= k <= found["above"] + found["inside"]:
-            lo, hi, counts = b_lo, b_hi, found
-            break
-    need = k - counts["above"]
-    above = scores.where(F.col("score") > hi)
-    inside = scores.where((F.col("score") >= lo) & (F.col("score") <= hi))
-    order = Window.orderBy(F.col("score").desc(), F.col("sample").asc(), F.col("cell").asc())
-    ranked = inside.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= need).drop("__rank")
-    return above.unionByName(ranked)
+    order = [F.col("score").desc(), F.col("sample").asc(), F.col("cell").asc()]
+    scores = materialize(cell_scores(table).repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    # One row per range: bounded by the number of tasks.
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = scores.groupBy("__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__range", "__n",
+        (F.floor(F.lit(fraction) * F.sum("__n").over(Window.partitionBy())) - F.coalesce(F.sum("__n").over(before), F.lit(0)))
+        .alias("__wanted"),
+    )
+    placed = scores.join(materialize(ranges), "__range")
+    whole = placed.where(F.col("__wanted") >= F.col("__n"))
+    cut = placed.where((F.col("__wanted") > 0) & (F.col("__wanted") < F.col("__n"))).withColumn(
+        "__rank", F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    )
+    columns = ["sample", "cell", "score"]
+    return whole.select(*columns).unionByName(cut.where(F.col("__rank") <= F.col("__wanted")).select(*columns))
 
 
 def _groups_by_genes(groups: DataFrame, genes: DataFrame, group_cols: list[str]) -> DataFrame:

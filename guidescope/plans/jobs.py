@@ -28,7 +28,7 @@ from guidescope.operators.normalize import normalize_log1p as _normalize_log1p
 from guidescope.operators.normalize import normalize_log2 as _normalize_log2
 from guidescope.operators.variable_genes import highly_variable_genes as _highly_variable_genes
 from guidescope.plans.run import run_screen as _run_screen
-from guidescope.plans.screen import Screen
+from guidescope.plans.screen import GuideParams, Screen
 from guidescope.session import workspace
 from guidescope.sources.listing import discover_samples as _discover_samples
 from guidescope.sources.tables import ScreenInputs
@@ -192,6 +192,12 @@ def assign_guides(spark: SparkSession, folder: str) -> DataFrame:
     return _screen(spark, folder).assignments
 
 
+def assign_guides_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept call assigned to the IDs of its genes; guides with several places in the genome are left out."""
+    by_id = GuideParams(named_targets=False, repeated_as_controls=False)
+    return Screen(spark, folder, guide_params=by_id).assignments
+
+
 def select_target_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Assignments to targets of interest plus all controls."""
     return _screen(spark, folder).selected_assignments

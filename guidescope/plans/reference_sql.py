@@ -337,6 +337,12 @@ SELECT sample, line_no, cell, barcode, read_count, umi_count, n_hits, chrom, sta
 ASSIGN_GUIDES_SQL = _query(ASSIGN, """
 SELECT sample, cell, guide, read_count, n_hits, chrom, start, "end", target_id, target, is_control FROM assigned""")
 
+ASSIGN_GUIDES_BY_ID_SQL = _query(ASSIGN, """
+SELECT DISTINCT s.sample, s.cell, s.barcode AS guide, s.read_count, s.n_hits, s.chrom, s.start, s."end",
+       CASE WHEN s.n_hits = 0 THEN 'Control' ELSE g.gene_id END AS target_id,
+       CASE WHEN s.n_hits = 0 THEN 'Control' ELSE g.gene_id END AS target, s.n_hits = 0 AS is_control
+FROM split s LEFT JOIN guide_genes g ON g.guide = s.barcode WHERE s.n_hits <= 1""")
+
 SELECT_TARGET_ASSIGNMENTS_SQL = _query(ASSIGN, """
 SELECT sample, cell, guide, read_count, target_id, target, is_control FROM selected""")
 
@@ -475,6 +481,7 @@ def reference_queries() -> dict[str, str]:
         "overlap_guides_genes": OVERLAP_GUIDES_GENES_SQL,
         "guide_target_genes": GUIDE_TARGET_GENES_SQL,
         "split_targets_controls": SPLIT_TARGETS_CONTROLS_SQL,
+        "assign_guides_by_id": ASSIGN_GUIDES_BY_ID_SQL,
         "assign_guides": ASSIGN_GUIDES_SQL,
         "select_target_assignments": SELECT_TARGET_ASSIGNMENTS_SQL,
         "cell_qc_metrics": CELL_QC_METRICS_SQL,

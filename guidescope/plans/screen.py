@@ -33,10 +33,14 @@ class QcParams:
 
 @dataclass(frozen=True)
 class GuideParams:
-    """Guide-call limits."""
+    """Guide-call limits, and how guides get their targets."""
 
     min_umi: int = 3
     min_reads: int = 100
+    # Whether targets are named by the lookup or stay gene IDs.
+    named_targets: bool = True
+    # Whether guides with several places in the genome are controls or left out.
+    repeated_as_controls: bool = True
 
 
 @dataclass(frozen=True)
@@ -111,7 +115,11 @@ class Screen:
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return materialize(assignment.assign_guides(self.split_calls, self.overlaps_kept, self.inputs.gene_names))
+        p = self.guide_params
+        return materialize(assignment.assign_guides(
+            self.split_calls, self.overlaps_kept, self.inputs.gene_names if p.named_targets else None,
+            repeated_as_controls=p.repeated_as_controls,
+        ))
 
     @cached_property
     def selected_assignments(self) -> DataFrame:
