@@ -85,6 +85,13 @@ def test_mix_reaches_every_target(docs):
     assert mixing.fair_queue(docs.where("false"), [1], 1.5).count() == 0
 
 
+def test_mix_repeats_rows_of_one_key_once_per_pass(docs):
+    row = docs.where("doc_id = 303")
+    mixed = mixing.mix_documents(row.union(row), [1], 2.0)
+    assert mixed.columns == docs.columns
+    assert mixed.count() == 4
+
+
 def test_similar_groups_equal_all_pairs(docs):
     sets = {}
     for k, text in rows_of(docs).items():
