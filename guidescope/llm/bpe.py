@@ -21,23 +21,25 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from guidescope.llm.texts import text_groups
+from guidescope.llm.texts import sized_parts, text_groups
 
 # How the byte-level vocabulary cuts a text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Encoded chunks kept per Python worker; the cache is emptied when it is full.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 300_000
 # Total characters and tokens the cache may hold, whatever the length of its chunks.
 CACHE_CHARS = 12_000_000
 # Words up to this many bytes are merged many at a time, longer ones one by one.
 SHORT_WORD = 64
 # Texts are encoded together up to this many characters, so that their new words share one check.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 500_000
 
 TWO_SPACES = re.compile(r"\s\s")
 
@@ -139,7 +141,7 @@ class BytePairCodec:
             whole[c] &= whole[a] and whole[b]
         known = [i for t, i in vocab.items() if t not in added and whole[i] and (self.rank[i] >= 0 or len(self.bytes_of[i]) == 1)]
         self._build_trie(known)
-        self._forget()
+        self.forget()
 
     def _build_trie(self, tokens: list[int]) -> None:
         """The guessable tokens as a byte trie: edges by (node, byte), and each node's token."""
@@ -316,7 +318,7 @@ class BytePairCodec:
         first, *rest = text.replace(" ", "\0 ").split("\0")
         return self.words.findall(first) + rest
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         """Empty the cache: per chunk, where its tokens start in one long array, and how many there are."""
         self.known = {t: k for k, t in enumerate(self.added)}
         self.tokens = [np.array(list(self.added.values()), dtype=np.int64)]
@@ -342,7 +344,7 @@ class BytePairCodec:
         """Token ids of each whole text, None counting as empty."""
         for group in text_groups(texts, GROUP_CHARS):
             if len(self.known) > CACHE_ENTRIES or self.chars > CACHE_CHARS:
-                self._forget()
+                self.forget()
             chunks = [self._chunks(t) for t in group]
             if new := list(set().union(*chunks).difference(self.known)):
                 self._learn(new)
@@ -378,19 +380,33 @@ def encode_column(text: Column, codec) -> Column:
     return encode(text)
 
 
-def checked_tokens_column(text: Column, codec) -> Column:
-    """Struct of ``token_ids`` and ``restored``, which tells that decoding them gives the text back.
+def checked_tokens(docs: DataFrame, codec) -> DataFrame:
+    """Documents with ``token_ids`` and ``restored`` in place of the text.
 
-    One function does both, so that a task holds one codec and its cache.
+    ``restored`` tells that decoding the token ids gives the text back.  Columns
+    of these names are replaced; all others stay.  A task holds the tokens of
+    about ``GROUP_CHARS`` of text at a time, or of one longer text, and leaves
+    no cache behind in its Python worker.
     """
-
-    @F.pandas_udf("token_ids array<int>, restored boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        ids = [own.astype(np.int32) for own in codec.value.encode_all(texts)]
-        restored = [codec.value.decode(own.tolist()) == (text or "") for own, text in zip(ids, texts)]
-        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
-
-    return encode(text)
+    others = [f for f in docs.schema if f.name not in ("text", "token_ids", "restored")]
+    names = [f.name for f in others]
+    made = T.StructType().add("token_ids", T.ArrayType(T.IntegerType())).add("restored", T.BooleanType())
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec.value
+        try:
+            for batch in batches:
+                for part in sized_parts(batch, "text", GROUP_CHARS):
+                    texts = part.column("text").to_pylist()
+                    ids = [i.astype(np.int32) for i in own.encode_all(texts)]
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                    restored = pa.array([own.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)], pa.bool_())
+                    yield pa.RecordBatch.from_arrays([*map(part.column, names), tokens, restored], [*names, "token_ids", "restored"])
+        finally:
+            own.forget()
+
+    return docs.select(*names, "text").mapInArrow(encode, T.StructType([*others, *made]))
 
 
 def decode_column(ids: Column, codec) -> Column:

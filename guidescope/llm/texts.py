@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def text_groups(texts: Iterable[str | None], chars: int) -> Iterator[list[str]]:
@@ -24,6 +27,15 @@ def text_groups(texts: Iterable[str | None], chars: int) -> Iterator[list[str]]:
         yield group
 
 
+def sized_parts(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch, cut where another ``size`` bytes of a text column are full."""
+    full = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = np.flatnonzero(np.diff(full)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(full)]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def sorted_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
     """Whole groups of equal keys from batches in which their rows are adjacent."""
     held: list[pd.DataFrame] = []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from guidescope.llm import identifiers, language, mixing, near_duplicates, neighbours, pages, quality, repeated_passages, top_products
-from guidescope.llm.bpe import BytePairCodec, encode_documents
+from guidescope.llm.bpe import BytePairCodec, checked_tokens, encode_documents, load_codec
 from guidescope.llm.labelled_pages import labelled_pages
 from guidescope.session import local_session
 
@@ -62,6 +62,17 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, docs):
     assert all(r["token_ids"] == library.encode(r["text"] or "", add_special_tokens=False).ids for r in encoded)
 
 
+def test_checked_tokens_keep_every_row_and_restore_its_text(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = [None, "", "a", "a", "two  spaces\n", "né 数字 " * 5, "long text " * 60_000, "after it"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("restored", F.lit("replaced")).coalesce(1)
+    rows = {r["doc_id"]: r for r in checked_tokens(docs, load_codec(spark, path)).collect()}
+    assert sorted(rows) == list(range(len(texts))) and all(r["restored"] is True for r in rows.values())
+    assert all(rows[k]["token_ids"] == library.encode(t or "", add_special_tokens=False).ids for k, t in enumerate(texts))
+    assert checked_tokens(docs.limit(0), load_codec(spark, path)).count() == 0
+
+
 def test_language_of_held_out_texts(docs):
     model = language.fit_language_model(docs.where("doc_id % 4 != 2"))
     found = language.identify_languages(docs, model).collect()
