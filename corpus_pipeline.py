@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guidescope.llm.bpe import checked_tokens_column, load_codec
+from guidescope.llm.bpe import checked_tokens, load_codec
 from guidescope.llm.identifiers import mask_identifiers
 from guidescope.llm.language import UNKNOWN, fit_language_model, identify_languages
 from guidescope.llm.mixing import mix_documents
@@ -53,7 +53,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """(doc_id, source, token_ids, restored): ``restored`` tells that decoding gives the text back."""
     codec = load_codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return docs.select("doc_id", "source", checked_tokens_column(F.col("text"), codec).alias("encoded")).select("doc_id", "source", "encoded.*")
+    return checked_tokens(docs.select("doc_id", "source", "text"), codec)
 
 
 STAGES = [
