@@ -45,7 +45,9 @@ def build_perturbation_table(qc_counts: DataFrame, kept_genes: DataFrame, select
     labels = cell_labels(selected).join(qc_counts.select("sample", "cell").distinct(), ["sample", "cell"], "left_semi")
     labelled_samples = labels.select("sample").distinct()
     genes = shared_kept_genes(kept_genes, labelled_samples)
-    norm = normalize_log2(qc_counts).where(F.col("norm") != 0)
+    # A cell's total needs only its own rows, so unlabelled cells go first.
+    labelled = qc_counts.join(labels.select("sample", "cell").distinct(), ["sample", "cell"], "left_semi")
+    norm = normalize_log2(labelled).where(F.col("norm") != 0)
     return (
         norm.join(genes, "gene", "left_semi")
         .join(labels, ["sample", "cell"])

@@ -28,8 +28,7 @@ def cell_qc_metrics(counts: DataFrame, cells: DataFrame, ribo_by_sample: DataFra
 
     Cells with no counts get zero totals and NULL percentages.
     """
-    # At most (samples x ribosomal symbols) rows.
-    ribo = F.broadcast(ribo_by_sample.withColumn("__ribo", F.lit(True)))
+    ribo = ribo_by_sample.withColumn("__ribo", F.lit(True))
     flagged = counts.join(ribo, ["sample", "gene"], "left")
     is_mt = F.col("gene").startswith(MITO_PREFIX)
     is_ribo = F.coalesce(F.col("__ribo"), F.lit(False))
