@@ -30,6 +30,7 @@ from guidescope.operators.variable_genes import highly_variable_genes as _highly
 from guidescope.plans.run import run_screen as _run_screen
 from guidescope.plans.screen import GuideParams, Screen
 from guidescope.session import workspace
+from guidescope.sources.deliveries import DeliveredInputs
 from guidescope.sources.listing import discover_samples as _discover_samples
 from guidescope.sources.tables import ScreenInputs
 from guidescope.streaming.guide_calls import ingest_guide_calls
@@ -198,6 +199,13 @@ def assign_guides_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return Screen(spark, folder, guide_params=by_id).assignments
 
 
+def assign_guide_files(spark: SparkSession, delivery: str) -> DataFrame:
+    """Assignments to targets of interest plus all controls, from the text files of a delivery folder."""
+    s = _screen(spark, delivery)
+    s.inputs = DeliveredInputs(spark, delivery)
+    return s.selected_assignments
+
+
 def select_target_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Assignments to targets of interest plus all controls."""
     return _screen(spark, folder).selected_assignments
