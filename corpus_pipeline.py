@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from guidescope.llm.bpe import checked_tokens, load_codec
 from guidescope.llm.identifiers import mask_identifiers
-from guidescope.llm.language import UNKNOWN, fit_language_model, identify_languages
+from guidescope.llm.language import UNKNOWN, fit_language_model, has_letters, identify_languages
 from guidescope.llm.mixing import mix_documents
 from guidescope.llm.near_duplicates import drop_near_duplicates
 from guidescope.session import workspace
@@ -29,8 +29,14 @@ MIX_WEIGHTS, MIX_SHARE = [5, 2, 1], 1.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a recognisable language; one without letters has none."""
-    found = identify_languages(docs.withColumnsRenamed({"lang_pred": "__lang_pred", "score": "__score"}), fit_language_model(docs))
+    """Documents with a recognisable language; one without letters has none.
+
+    Where no document is labelled, no language can be learned, and all with letters stay.
+    """
+    model = fit_language_model(docs)
+    if not model.langs:
+        return docs.where(has_letters(F.col("text")))
+    found = identify_languages(docs.withColumnsRenamed({"lang_pred": "__lang_pred", "score": "__score"}), model)
     kept = found.where(F.col("lang_pred") != UNKNOWN).drop("lang_pred", "score")
     return kept.withColumnsRenamed({"__lang_pred": "lang_pred", "__score": "score"}).select(docs.columns)
 

@@ -162,6 +162,16 @@ def language_column(text: Column, model) -> Column:
     return predict(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has letters, without which no language can be told."""
+
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([isinstance(t, str) and LETTERS.search(t) is not None for t in texts], dtype=bool)
+
+    return search(text)
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, which replace columns of those names."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from guidescope.llm import identifiers, language, mixing, near_duplicates, neighbours, pages, quality, repeated_passages, top_products
 from guidescope.llm.bpe import BytePairCodec, checked_tokens, encode_documents, load_codec
 from guidescope.llm.labelled_pages import labelled_pages
@@ -82,6 +83,12 @@ def test_language_of_held_out_texts(docs):
     assert {(r["lang_pred"], r["score"]) for r in empty.collect()} == {(language.UNKNOWN, 0.0)}
 
 
+def test_unlabelled_documents_with_letters_stay(spark, docs):
+    kept = known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == set(rows_of(docs)) - {300, 301, 302}
+
+
 def test_mix_reaches_every_target(docs):
     queue = mixing.fair_queue(docs, [5, 2, 1], 1.5).collect()
     words = {k: len(t.split()) for k, t in rows_of(docs).items()}
