@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from guidescope.llm.row_keys import with_row_key
 from guidescope.session import materialize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -176,7 +177,8 @@ def mask(text: Column, spans: Column) -> Column:
 
 def mask_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All documents and columns, with the identifiers in their texts masked."""
-    spans = spans_by_document(find_identifiers(docs, key, text), key).select(F.col(key).alias("__key"), F.col("spans").alias("__spans"))
-    joined = docs.join(spans, F.col(key) == F.col("__key"), "left")
-    masked = F.when(F.col("__spans").isNull(), docs[text]).otherwise(mask(docs[text], F.col("__spans")))
-    return joined.select(*[masked.alias(c) if c == text else docs[c] for c in docs.columns])
+    rows, row = with_row_key(docs, key)
+    spans = spans_by_document(find_identifiers(rows, row, text), row).select(F.col(row).alias("__key"), F.col("spans").alias("__spans"))
+    joined = rows.join(spans, F.col(row) == F.col("__key"), "left")
+    masked = F.when(F.col("__spans").isNull(), rows[text]).otherwise(mask(rows[text], F.col("__spans")))
+    return joined.select(*[masked.alias(c) if c == text else rows[c] for c in docs.columns])

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from guidescope.llm.row_keys import with_row_key
+
 # A document is any source's at most this many times.
 PASSES = 2
 # Each source's shuffled queue is summed up in this many pieces, so no task holds a whole source.
@@ -84,12 +86,13 @@ def mix_documents(docs: DataFrame, weights: list[float], budget_share: float, se
     """The documents of the mix with all their columns; one taken twice stands there twice.
 
     A document that the end of the budget cuts is in the mix if at least half of it was taken.
-    Rows that share a key share its fate: each is taken in every pass that takes one of them.
+    Every row is queued on its own, also where keys are missing or repeated.
     """
-    chosen = fair_queue(docs, weights, budget_share, seed, key).where((F.col("taken") > 0) & (2 * F.col("taken") >= F.col("size")))
-    copies = chosen.groupBy(F.col(key).alias("__key")).agg(F.size(F.collect_set("pass")).alias("__copies"))
+    rows, row = with_row_key(docs, key)
+    chosen = fair_queue(rows, weights, budget_share, seed, row).where((F.col("taken") > 0) & (2 * F.col("taken") >= F.col("size")))
+    copies = chosen.groupBy(F.col(row).alias("__key")).agg(F.size(F.collect_set("pass")).alias("__copies"))
     return (
-        docs.join(copies, F.col(key) == F.col("__key"))
+        rows.join(copies, F.col(row) == F.col("__key"))
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        .select(*[rows[c] for c in docs.columns])
     )

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guidescope.llm.components import connected_components
+from guidescope.llm.row_keys import with_row_key
 from guidescope.llm.shingles import ShingleHasher
 from guidescope.llm.texts import sorted_groups
 from guidescope.session import materialize
@@ -312,6 +313,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of every group of similar ones, that with the smallest key; all columns stay."""
-    kept = similar_groups(docs, key, text).where(F.col(key) == F.col("component_id")).select(F.col(key).alias("__key"))
-    return docs.join(kept, F.col(key) == F.col("__key"), "left_semi")
+    """One document of every group of similar ones; all columns stay.
+
+    That with the smallest key is kept, or the first row where keys are missing or repeated.
+    """
+    rows, row = with_row_key(docs, key)
+    kept = similar_groups(rows, row, text).where(F.col(row) == F.col("component_id")).select(F.col(row).alias("__key"))
+    return rows.join(kept, F.col(row) == F.col("__key"), "left_semi").select(docs.columns)

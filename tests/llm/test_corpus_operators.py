@@ -127,6 +127,19 @@ def test_similar_groups_equal_all_pairs(docs):
     assert found == {k: (len(s), label[k]) for k, s in sets.items()}
 
 
+def test_rows_with_missing_and_repeated_keys_are_told_apart(spark):
+    # Made-up texts and addresses.
+    texts = {None: ["one two three a@b.de", "four five six"], 7: ["copy of a text c@d.de"] * 3 + ["some other words"]}
+    docs = spark.createDataFrame([(k, t, "s") for k, own in texts.items() for t in own], "doc_id long, text string, source string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter((k, t) for k, own in texts.items() for t in set(own))
+    masked = identifiers.mask_identifiers(kept)
+    expected = ["copy of a text [email]", "four five six", "one two three [email]", "some other words"]
+    assert sorted(r["text"] for r in masked.collect()) == expected
+    assert sorted(r["text"] for r in mixing.mix_documents(masked, [1], 1.0).collect()) == expected
+
+
 def test_identifiers_by_format_and_by_their_context(spark):
     # Made-up numbers and addresses.
     lines = [f"please call me at +1 (555) 010-{1000 + k} soon" for k in range(8)] + ["please call me at 5550107777 soon", "in the year 5550108888", None, "", "a_b@c.de_f@g.hi 1.2.3.256 10.0.0.1"]
