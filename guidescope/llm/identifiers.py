@@ -34,8 +34,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
 
 # Looser formats that only a trusted pattern turns into an identifier.
-NUMBER = re.compile(r"[0-9][0-9()./-]*[0-9]")
+NUMBER = re.compile(r"\(?[0-9][0-9 ()./-]*[0-9]")
 NETWORK = re.compile(r"[0-9A-Fa-f]*(?:[.:][0-9A-Fa-f]*){3,}")
+# Words of digits with only this between them are one number.
+DIGITS, BETWEEN = re.compile(r"[0-9][0-9()./-]*"), re.compile(r"[ ().-]+")
 
 # Patterns need this many different seeds, and this share of all strings behind them.
 LEAST_SEEDS, LEAST_CONFIDENCE = 5, 0.8
@@ -73,8 +75,38 @@ def seed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def candidates(text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Places of words with digits or an @ outside the sorted spans ``covered``; a number written in groups is one."""
+    at, held, joins = 0, None, False
+    for m in re.finditer(r"\S+", text):
+        if not HINT.search(m.group()):
+            continue
+        word = m.group().strip(".,;:!?\"'()[]<>")
+        start = m.start() + m.group().find(word)
+        end = start + len(word)
+        while at < len(covered) and covered[at][1] <= start:
+            at += 1
+        if at < len(covered) and covered[at][0] < end:
+            continue
+        digits = DIGITS.fullmatch(word) is not None and not NETWORK.fullmatch(word)
+        if joins and digits and BETWEEN.fullmatch(text, held[1], start):
+            held = held[0], end
+            continue
+        if held:
+            yield with_bracket(text, *held)
+        held, joins = (start, end), digits
+    if held:
+        yield with_bracket(text, *held)
+
+
+def with_bracket(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with the bracket before it, if that is closed inside."""
+    closing, opening = text.find(")", start, end), text.find("(", start, end)
+    return start - (start > 0 and text[start - 1] == "(" and closing >= 0 and not 0 <= opening < closing), end
+
+
 def looser_kind(word: str) -> str | None:
-    """The kind that a word without a strict format might be; "other" for remaining words with digits."""
+    """The kind that a string without a strict format might be; "other" for remaining strings with digits."""
     if "@" in word[1:-1]:
         return "email"
     digits = sum(map("0123456789".__contains__, word))
@@ -103,17 +135,10 @@ def mentions(docs: DataFrame, key: str, text: str) -> DataFrame:
                 seeds = seed_spans(content)
                 covered = sorted((a, b) for _, a, b in seeds)
                 rows += [(doc, kind, a, b, True, pattern_before(content, a), content[a:b]) for kind, a, b in seeds]
-                at = 0
-                for m in re.finditer(r"\S+", content):
-                    if not HINT.search(m.group()):
-                        continue
-                    word = m.group().strip(".,;:!?\"'()[]<>")
-                    start = m.start() + m.group().find(word)
-                    while at < len(covered) and covered[at][1] <= start:
-                        at += 1
-                    kind = looser_kind(word)
-                    if kind and not (at < len(covered) and covered[at][0] < start + len(word)):
-                        rows.append((doc, kind, start, start + len(word), False, pattern_before(content, start), word))
+                for a, b in candidates(content, covered):
+                    kind = looser_kind(content[a:b])
+                    if kind:
+                        rows.append((doc, kind, a, b, False, pattern_before(content, a), content[a:b]))
             yield pd.DataFrame(rows, columns=["key", "kind", "start", "end", "seed", "pattern", "string"])
 
     schema = f"key {docs.schema[key].dataType.simpleString()}, kind string, start long, end long, seed boolean, pattern string, string string"

@@ -149,6 +149,17 @@ def test_identifiers_by_format_and_by_their_context(spark):
     assert sum(s[3] for s in spans if s[0] < 8) == 8
 
 
+def test_numbers_written_in_groups_are_found_whole(spark):
+    # Made-up numbers; the card in ``odd`` has a wrong last digit.
+    lines = [f"please call me at +1 (555) 010-{1000 + k} soon" for k in range(30)]
+    lines += [f"paid with card 4111 1111 1111 {n}, thanks" for n in range(1000, 1300) if identifiers.passes_luhn(f"411111111111{n}")]
+    odd = ["call me at (555) 010-7777.", "call me at 555 010 7778 (work)", "paid with card 4111-1111 1111 1112", "in 2019, 12 people and 10.0.0.1 5550107777"]
+    found = identifiers.find_identifiers(spark.createDataFrame(list(enumerate([*odd, *lines])), "doc_id long, text string")).collect()
+    spans = {(r["kind"], odd[r["doc_id"]][r["start"] : r["end"]], r["seed"]) for r in found if r["doc_id"] < len(odd)}
+    numbers = [("phone", "(555) 010-7777"), ("phone", "555 010 7778"), ("card", "4111-1111 1111 1112")]
+    assert spans == {*((*n, False) for n in numbers), ("ip", "10.0.0.1", True)}
+
+
 def test_repeated_passages_equal_brute_force(docs):
     length = 60
     texts = {k: t.encode() for k, t in rows_of(docs).items()}
