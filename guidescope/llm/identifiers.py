@@ -1,12 +1,12 @@
 """Find personal identifiers: exact formats first, then others by the words before them.
 
 E-mail addresses, IP addresses, payment cards and phone numbers of a strict
-format are the seeds.  The words in front of a seed form a pattern.  Patterns
-and the identifier-like strings behind them make a graph, which is scored in
-turns: a pattern is as good as the share of its strings believed to be of one
-kind, and a string is believed as much as its best pattern.  Strings of a looser
-format (a phone number without country code, a card with a typing error, ...)
-behind patterns of high confidence are added to the seeds' spans.
+format are the seeds.  The words in front of a seed form a pattern.  A pattern is
+trusted when most of the identifier-like strings behind it are known to be of one
+kind.  All its strings of that kind are then known too, and may make further
+patterns trusted, until no more are found.  Strings of a looser format (a phone
+number without country code, a card with a typing error, ...) behind trusted
+patterns are added to the seeds' spans.
 
 Offsets are code points, the end exclusive.  Null and empty texts have no spans.
 """
@@ -39,9 +39,8 @@ NETWORK = re.compile(r"[0-9A-Fa-f]*(?:[.:][0-9A-Fa-f]*){3,}")
 # Words of digits with only this between them are one number.
 DIGITS, BETWEEN = re.compile(r"[0-9][0-9()./-]*"), re.compile(r"[ ().-]+")
 
-# Patterns need this many different seeds, and this share of all strings behind them.
-LEAST_SEEDS, LEAST_CONFIDENCE = 5, 0.8
-ROUNDS = 3
+# Patterns need this many different known strings, and this share of all strings behind them.
+LEAST_KNOWN, LEAST_CONFIDENCE = 5, 0.8
 PATTERN_WORDS, PATTERN_CHARS = 2, 60
 
 
@@ -147,24 +146,27 @@ def mentions(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def trusted_patterns(found: DataFrame) -> DataFrame:
-    """(pattern, kind) of the patterns that score well enough in the graph of patterns and strings."""
-    edges = found.where("pattern != ''").groupBy("pattern", "kind", "string").agg(F.max("seed").alias("seed"))
-    strings = edges.groupBy("kind", "string").agg(F.max(F.col("seed").cast("double")).alias("belief"))
+    """(pattern, kind) of the patterns whose strings are known well enough, by format or from other patterns.
+
+    Only trusted patterns make their strings known, so none has a say in its own trust.
+    """
+    edges = materialize(found.where("pattern != ''").groupBy("pattern", "kind", "string").agg(F.max("seed").alias("seed")))
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("strings"))
-    for _ in range(ROUNDS):
-        patterns = (
-            edges.join(strings, ["kind", "string"])
-            .groupBy("pattern", "kind").agg(F.sum("belief").alias("believed"), F.count_if("seed").alias("seeds"))
+    seeds = edges.where("seed").select("kind", "string")
+    known, trusted = seeds.distinct(), 0
+    while True:
+        patterns = materialize(
+            edges.where("kind != 'other'").join(known, ["kind", "string"], "left_semi")
+            .groupBy("pattern", "kind").agg(F.count("*").alias("known"))
+            .where(F.col("known") >= LEAST_KNOWN)
             .join(sizes, "pattern")
-            .withColumn("confidence", F.col("believed") / F.col("strings"))
-            .where((F.col("seeds") >= LEAST_SEEDS) & (F.col("kind") != "other"))
-        )
-        strings = (
-            edges.join(patterns.select("pattern", "kind", "confidence"), ["pattern", "kind"], "left")
-            .groupBy("kind", "string")
-            .agg(F.greatest(F.max(F.col("seed").cast("double")), F.coalesce(F.max("confidence"), F.lit(0.0))).alias("belief"))
+            .where(F.col("known") / F.col("strings") >= LEAST_CONFIDENCE)
+            .select("pattern", "kind")
         )
-    return patterns.where(F.col("confidence") >= LEAST_CONFIDENCE).select("pattern", "kind")
+        before, trusted = trusted, patterns.count()
+        if trusted == before:
+            return patterns
+        known = edges.join(patterns, ["pattern", "kind"], "left_semi").select("kind", "string").union(seeds).distinct()
 
 
 def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

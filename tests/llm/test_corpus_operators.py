@@ -160,6 +160,17 @@ def test_numbers_written_in_groups_are_found_whole(spark):
     assert spans == {*((*n, False) for n in numbers), ("ip", "10.0.0.1", True)}
 
 
+def test_found_numbers_make_further_contexts_trusted(spark):
+    # Made-up numbers.
+    local = [f"555 010 {2000 + k}" for k in range(6)]
+    lines = [f"please call me at +1 (555) 010-{1000 + k} soon" for k in range(24)] + [f"please call me at {n} soon" for n in local]
+    lines += [f"or by text message {n}" for n in [*local, "555 010 3000"]]
+    # Under half of these are phone numbers by format.
+    lines += [f"the order number +1 (555) 010-{4000 + k}" for k in range(8)] + [f"the order number 700 100 {5000 + k}" for k in range(11)]
+    found = identifiers.find_identifiers(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).where("not seed")
+    assert {r["doc_id"] for r in found.collect()} == set(range(24, 24 + 6 + 7))
+
+
 def test_repeated_passages_equal_brute_force(docs):
     length = 60
     texts = {k: t.encode() for k, t in rows_of(docs).items()}
