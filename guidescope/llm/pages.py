@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 # Elements without end tags, elements whose content is never read text, and elements that stand within a line.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNREAD = frozenset("head script style template noscript svg iframe object select textarea button".split())
+UNREAD = frozenset("head title script style template noscript svg iframe object select textarea button".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var".split())
 # An open paragraph ends where one of these elements begins.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+# An open head ends where anything but these begins.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 SMOOTHING = 0.5
 
 
@@ -59,7 +61,13 @@ class Page(HTMLParser):
             self.blocks.append((self.add(features, self.labels[self.open[-1][1]]), text))
         self.text, self.linked = [], 0
 
+    def end_head(self) -> None:
+        while any(name == "head" for name, _ in self.open):
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+            self.end_head()
         if tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -90,6 +98,8 @@ class Page(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self.end_head()
         if not self.unread:
             self.text.append(data)
             self.linked += len(data) if self.links else 0

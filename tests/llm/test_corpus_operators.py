@@ -213,5 +213,7 @@ def test_main_text_of_pages(spark):
     model = pages.fit_content_model(spark.createDataFrame([(p,) for p in labelled_pages()], "html string"))
     page = '<body><nav><a href="/">Home</a></nav><article><h1>Tea &amp; milk</h1><p>' + "A long line\n of text. " * 20 + "<br><p>End</article><footer>&copy; 2020"
     assert model.main_text(page) == "Tea & milk\n" + " ".join(["A long line of text."] * 20) + "\nEnd"
+    for start in ("<body><article><p>", "<article><p>", ""):
+        assert model.main_text("<html><head><meta charset=utf-8><title>Tea</title>" + start + "A long line of text. " * 20) == " ".join(["A long line of text."] * 20)
     assert [model.main_text(p) for p in (None, "", "<", "</p></div>", "<script>x</script>")][0:2] == ["", ""]
     assert re.search("word", model.main_text(labelled_pages(1)[0]))
