@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
-# The model is fitted on about this many labelled rows, chosen by a hash of their key.
+# The model is fitted on about this many labelled rows of each language, chosen by a hash; on all where there are fewer.
 TRAINING_ROWS = 5_000
 # Bounds of the model, per language: words, and n-grams of each length.
 WORDS, GRAMS, LONGEST_GRAM = 20_000, 5_000, 4
@@ -139,10 +139,12 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, key: str = "doc_id", lang: str = "lang", text: str = "text", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on about ``rows`` labelled texts; rows without a language or a text are left out."""
-    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, rows / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Fit on about ``rows`` labelled texts of each language; rows without a language or a text are left out."""
+    usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key, lang, text)
+    sizes = usable.groupBy(F.col(lang).alias("__lang")).agg(F.count("*").alias("__rows"))
+    # The text tells rows apart whose keys are missing.
+    place = F.pmod(F.xxhash64(key, text), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sample = usable.join(F.broadcast(sizes), F.col(lang) == F.col("__lang")).where(place * F.col("__rows") < rows)
     ranked = Window.partitionBy("lang", "n").orderBy(F.desc("count"), "gram")
     counts = (
         letter_counts(sample, lang, text)

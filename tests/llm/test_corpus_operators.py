@@ -83,6 +83,13 @@ def test_language_of_held_out_texts(docs):
     assert {(r["lang_pred"], r["score"]) for r in empty.collect()} == {(language.UNKNOWN, 0.0)}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(k, "aa", f"bela nori {k}") for k in range(3000)] + [(5000, "bb", "grunt krisp")]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, lang string, text string"), rows=20)
+    assert model.langs == ["aa", "bb"]
+    assert model.predict(["krisp grunt"])["lang_pred"].tolist() == ["bb"]
+
+
 def test_unlabelled_documents_with_letters_stay(spark, docs):
     kept = known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert kept.columns == docs.columns
