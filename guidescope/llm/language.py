@@ -39,6 +39,11 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
+def pieces(word: str) -> list[str]:
+    """A long word in pieces of ``MOST_CHARS`` letters."""
+    return [word[i : i + MOST_CHARS] for i in range(0, len(word), MOST_CHARS)]
+
+
 def letter_counts(labelled: DataFrame, lang: str, text: str) -> DataFrame:
     """(lang, n, gram, count): the words (n = 0) and character n-grams of all labelled texts."""
 
@@ -49,10 +54,14 @@ def letter_counts(labelled: DataFrame, lang: str, text: str) -> DataFrame:
                 for t in texts:
                     words.update(LETTERS.findall(t.lower()))
                 found = {(0, w): c for w, c in words.items() if len(w) <= MOST_CHARS}
+                parts = Counter()
+                for w, c in words.items():
+                    for part in pieces(w):
+                        parts[part] += c
                 for n in range(1, LONGEST_GRAM + 1):
                     of_n = Counter()
-                    for w, c in words.items():
-                        for g in grams(w[:MOST_CHARS], n):
+                    for w, c in parts.items():
+                        for g in grams(w, n):
                             of_n[g] += c
                     found.update(((n, g), c) for g, c in of_n.items())
                 yield pd.DataFrame([(name, n, g, c) for (n, g), c in found.items()], columns=["lang", "n", "gram", "count"])
@@ -119,7 +128,7 @@ class LanguageModel:
             if new:
                 self.grow([w for w in new if len(w) <= MOST_CHARS])
             if long:
-                words = [w for w in words if len(w) <= MOST_CHARS] + [w[i : i + MOST_CHARS] for w in words if len(w) > MOST_CHARS for i in range(0, len(w), MOST_CHARS)]
+                words = [w for w in words if len(w) <= MOST_CHARS] + [part for w in words if len(w) > MOST_CHARS for part in pieces(w)]
                 self.grow(list(set(words).difference(self.row_of)))
             at = np.fromiter(map(self.row_of.__getitem__, words), dtype=np.int64, count=len(words))
             total = self.rows[at].sum(axis=0)

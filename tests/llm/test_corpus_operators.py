@@ -90,6 +90,12 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     assert model.predict(["krisp grunt"])["lang_pred"].tolist() == ["bb"]
 
 
+def test_long_words_are_learned_to_their_end(spark):
+    rows = [(1, "aa", "x" * 40 + "bela" * 20), (2, "bb", "x" * 40 + "krog" * 20)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert model.predict(["belabela", "krogkrog"])["lang_pred"].tolist() == ["aa", "bb"]
+
+
 def test_unlabelled_documents_with_letters_stay(spark, docs):
     kept = known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert kept.columns == docs.columns
