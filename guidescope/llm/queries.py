@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guidescope.llm import bpe, identifiers, language, mixing, near_duplicates, neighbours, pages, quality, repeated_passages, top_products
+from guidescope.llm import bpe, fingerprints, identifiers, language, mixing, near_duplicates, neighbours, pages, quality, repeated_passages, top_products
 from guidescope.llm.labelled_pages import labelled_pages
 
 # Weights that the sources take in turn, and the size of the mix against that of all sources.
@@ -122,6 +122,11 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", cut("text", "spans").alias("d")).select("doc_id", "d.*")
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the group of those that differ in few bits."""
+    return fingerprints.fingerprint_groups(table(spark, folder, "documents"))
+
+
 def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     codec = bpe.load_codec(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
