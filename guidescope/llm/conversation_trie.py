@@ -22,7 +22,7 @@ from itertools import accumulate
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guidescope.llm.digests import joined_digests
@@ -147,8 +147,10 @@ class Forest:
             self.put_below(root, self.new_node(0, root))
 
     def rows(self, block: int):
-        """Finished nodes, and what this block knows of the open ones, as rows of ``NODE``."""
-        ends = {self.node(i): hashlib.md5(path).hexdigest() for i, path in enumerate(self.paths)}
+        """Finished nodes, and what this block knows of the open ones, as rows of ``block_nodes``."""
+        ends: dict[int, list[str]] = {}
+        for i, conv in enumerate(self.convs):
+            ends.setdefault(self.node(i), []).append(str(conv))
         names = {}
         for side, edge in enumerate(dict.fromkeys((0, self.n - 1))):
             state = hashlib.md5()
@@ -161,13 +163,13 @@ class Forest:
             above = self.above[k] if self.above[k] is None else self.node(self.above[k])
             start = 0 if above is None else self.depth[above] + 1
             end, members, least = self.depth[k], self.members[k], self.least[k]
-            chars = self.chars[self.first[k]]
+            chars, ended = self.chars[self.first[k]], ",".join(ends[k]) if k in ends else None
             if self.is_open(k):
                 edge = 0 if self.first[k] == 0 else self.n - 1
                 for depth in range(start, end + 1):
                     side, name = names[edge, depth]
-                    own = (self.children[k], self.leaves[k], self.saved[k]) if depth == end else (0, 0, 0)
-                    yield least, depth, None, members, *own, name, None, (block, side, depth), chars[depth] - chars[depth - 1] if depth else 0
+                    own = (self.children[k], self.leaves[k], self.saved[k], ended) if depth == end else (0, 0, 0, None)
+                    yield least, depth, None, members, *own, name, (block, side, depth), chars[depth] - chars[depth - 1] if depth else 0
                 continue
             leaves = self.leaves[k] or 1
             for depth in range(start, end + 1):
@@ -178,17 +180,19 @@ class Forest:
                     else:
                         parent = self.least[above]
                 children = self.children[k] if depth == end else 1
-                yield least, depth, parent, members, children, leaves, self.saved_from(k, depth - 1), ends.get(k) if depth == end else None, name, None, None
+                own = children, leaves, self.saved_from(k, depth - 1), ended if depth == end else None
+                yield least, depth, parent, members, *own, name, None, None
 
 
 def block_nodes(paths: DataFrame) -> DataFrame:
     """The nodes of every block of sorted paths; those with ``rank`` are open and known in part.
 
-    ``node`` names open nodes and those where conversations end, ``above`` an open node above a finished one.
+    ``node`` names an open node, or the open one above a finished node.  ``ended`` lists the
+    block's conversations that end at a node.
     """
     kind = paths.schema["conv"].dataType.simpleString()
     counts = ", ".join(f"{name} long" for name in COUNTS)
-    schema = f"conv {kind}, depth long, parent {kind}, {counts}, node string, above string, rank struct<block:long,side:int,depth:long>, size long"
+    schema = f"conv {kind}, depth long, parent {kind}, {counts}, ended string, node string, rank struct<block:long,side:int,depth:long>, size long"
     names = [column.split()[0] for column in schema.split(", ")]
 
     def build(batches):
@@ -212,6 +216,8 @@ def open_nodes(parts: DataFrame) -> DataFrame:
         F.min("rank").alias("rank"), F.min("conv").alias("conv"), F.first("size").alias("size"), *[F.sum(name).alias(name) for name in COUNTS]
     )
     names = ["conv", "depth", "parent", *COUNTS, "node"]
+    # Blocks are sorted by path and conversation, so their lists follow each other.
+    lists = parts.where("ended is not null").select("node", "rank", "ended").repartition("node").sortWithinPartitions("node", "rank")
     kinds = {field.name: field.dataType.simpleString() for field in parts.schema}
 
     def add_up(batches):
@@ -238,7 +244,8 @@ def open_nodes(parts: DataFrame) -> DataFrame:
             yield pd.DataFrame([finish() for _ in range(len(held))], columns=names, dtype=object)
 
     ordered = whole.repartition(1).sortWithinPartitions("rank").select("conv", "rank.depth", *COUNTS, "node", "size")
-    return ordered.mapInPandas(add_up, ", ".join(f"{name} {kinds[name]}" for name in names))
+    summed = ordered.mapInPandas(add_up, ", ".join(f"{name} {kinds[name]}" for name in names))
+    return summed.join(joined_digests(lists, "node", "ended", ","), "node", "left")
 
 
 def prefix_tree(
@@ -252,23 +259,16 @@ def prefix_tree(
     of the conversations that end there, ascending and joined by commas).
     ``conversations`` lists all keys, also those without turns.
     """
-    paths = materialize(conversation_paths(turns, conversations, key, turn, role, text))
-    nodes = materialize(block_nodes(paths))
+    nodes = materialize(block_nodes(conversation_paths(turns, conversations, key, turn, role, text)))
     shared = materialize(open_nodes(nodes.where("rank is not null")))
-    ends = paths.select(F.md5("path").alias("end"), "conv").repartition("end").sortWithinPartitions("end", "conv")
-    ended = joined_digests(ends.select("end", F.col("conv").cast("string").alias("own")), "end", "own", ",")
-
-    def spread(name: str) -> Column:
-        """A name to join by; nodes without one get names that match nothing, so they do not meet in one task."""
-        return F.coalesce(name, F.concat_ws("/", "conv", "depth"))
-
+    # Nodes below finished ones get names that match nothing, so that they do not meet in one task.
+    above = F.coalesce("node", F.concat_ws("/", "conv", "depth"))
     finished = (
-        nodes.where("rank is null").drop("rank", "size").withColumn("above", spread("above"))
-        .join(shared.select(F.col("node").alias("above"), F.col("conv").alias("open_parent")), "above", "left")
-        .withColumn("parent", F.coalesce("parent", "open_parent"))
+        nodes.where("rank is null").withColumn("node", above)
+        .join(shared.select("node", F.col("conv").alias("open_parent")), "node", "left")
+        .withColumns({"parent": F.coalesce("parent", "open_parent"), "sha256": F.sha2(F.col("ended").cast("binary"), 256)})
     )
-    every = finished.select(shared.columns).union(shared).withColumn("end", spread("node")).join(ended, "end", "left")
-    return every.select(
+    return finished.select(shared.columns).union(shared).select(
         F.col("conv").alias(key), "depth", F.col("parent").alias(f"parent_{key}"), *COUNTS,
         F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
     )
