@@ -18,6 +18,7 @@ from guidescope.operators import (
     assignment,
     counts,
     doublets,
+    findings,
     genome,
     guides,
     pca,
@@ -314,7 +315,7 @@ def top_fraction_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_mean_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean profile per condition and target over all labelled cells."""
-    return perturbation.group_mean_profile(_screen(spark, folder).perturbation_table)
+    return _screen(spark, folder).group_means
 
 
 def pca_gene_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,7 +410,31 @@ def significance_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def gene_rank_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Per-gene rank tests of each target's cells against control cells."""
-    return assessment.gene_rank_tests(_screen(spark, folder).perturbation_table)
+    return _screen(spark, folder).gene_tests
+
+
+# ---- findings -----------------------------------------------------------------
+def confirmed_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes that each target shifts, with size and direction, and whether all samples agree."""
+    s = _screen(spark, folder)
+    return findings.confirmed_hits(s.perturbation_table, s.hits)
+
+
+def responding_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Which cells of a target look like its other cells, and which like control cells."""
+    s = _screen(spark, folder)
+    return findings.responding_cells(s.perturbation_table, s.group_means, s.hits)
+
+
+def signature_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike every two targets change expression."""
+    return findings.signature_similarity(_screen(spark, folder).group_means)
+
+
+def target_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets whose cells are lost or enriched between stem cells and neurons."""
+    s = _screen(spark, folder)
+    return findings.target_survival(s.assignments, s.inputs.cells)
 
 
 # ---- whole runs and incremental inputs ------------------------------------------

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guidescope.operators import annotation, assessment, assignment, counts, genome, guides, pca, perturbation, qc
+from guidescope.operators import annotation, assessment, assignment, counts, findings, genome, guides, pca, perturbation, qc
 from guidescope.session import materialize
 from guidescope.sources.tables import ScreenInputs
 
@@ -166,6 +166,19 @@ class Screen:
         # Reused by the trimming passes and every profile below.
         return materialize(table)
 
+    @cached_property
+    def group_means(self) -> DataFrame:
+        return materialize(perturbation.group_mean_profile(self.perturbation_table))
+
+    @cached_property
+    def gene_tests(self) -> DataFrame:
+        return assessment.gene_rank_tests(self.perturbation_table)
+
+    @cached_property
+    def hits(self) -> DataFrame:
+        """Genes that a target shifts; read by every report on them."""
+        return materialize(findings.significant_genes(self.gene_tests))
+
     @cached_property
     def top_cells(self) -> DataFrame:
         return materialize(perturbation.top_fraction_cells(self.perturbation_table, self.selection.top_fraction))
