@@ -16,6 +16,7 @@ from guidescope.operators import (
     annotation,
     assessment,
     assignment,
+    clusters,
     counts,
     doublets,
     findings,
@@ -298,6 +299,11 @@ def normalize_log1p(spark: SparkSession, folder: str) -> DataFrame:
     return _normalize_log1p(_screen(spark, folder).counts)
 
 
+def cluster_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten clusters of QC-passing cells with similar expression, over all samples."""
+    return clusters.cluster_cells(normalize_log2(spark, folder))
+
+
 def build_perturbation_table(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised values of labelled QC-passing cells on the shared genes."""
     return _screen(spark, folder).perturbation_table
