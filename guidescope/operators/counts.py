@@ -7,6 +7,10 @@ barcodes repeat across samples.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,16 +137,16 @@ def common_genes(names: DataFrame) -> DataFrame:
     )
 
 
-def cell_positions(cells: DataFrame) -> DataFrame:
-    """(sample, cell, __pos): each cell's 0-based position in its sample's ascending barcode order.
+def column_positions(columns: DataFrame, by: list[str]) -> DataFrame:
+    """``columns`` with ``__pos``: each row's 0-based position in its sample, in the order of ``by``.
 
-    The cells are range-partitioned and sorted by (sample, cell), numbered in
-    each partition, and shifted by the number of the sample's cells in earlier
+    The rows are range-partitioned and sorted by sample and ``by``, numbered in
+    each partition, and shifted by the number of the sample's rows in earlier
     partitions (a small table with one row per partition and sample).  A
     sample with very many cells is therefore numbered by many tasks.
     """
     ordered = materialize(
-        cells.repartitionByRange("sample", "cell").sortWithinPartitions("sample", "cell")
+        columns.repartitionByRange("sample", *by).sortWithinPartitions("sample", *by)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__id", F.monotonically_increasing_id())
     )
@@ -151,7 +155,31 @@ def cell_positions(cells: DataFrame) -> DataFrame:
     offsets = parts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     # One row per (partition, sample) boundary: bounded by partitions plus samples.
     return ordered.join(F.broadcast(offsets.select("sample", "__part", "__first", "__offset")), ["sample", "__part"]).select(
-        "sample", "cell", (F.col("__offset") + F.col("__id") - F.col("__first")).alias("__pos")
+        *columns.columns, (F.col("__offset") + F.col("__id") - F.col("__first")).alias("__pos")
+    )
+
+
+def dense_rows(genes: DataFrame, stored: DataFrame, columns: DataFrame) -> DataFrame:
+    """(sample, gene, values) for every row of ``genes``: one value per column of the sample, zeros filled in.
+
+    ``stored`` has (sample, gene, __pos, value), ``columns`` one row per column.
+    Missing values come out as NaN.  Without columns the arrays are empty.
+    """
+
+    @F.pandas_udf("array<double>")
+    def fill(places: pd.Series, values: pd.Series, n: pd.Series) -> pd.Series:
+        rows = []
+        for at, own, size in zip(places, values, n):
+            row = np.zeros(size)
+            if at is not None:
+                row[at] = own
+            rows.append(row)
+        return pd.Series(rows)
+
+    sizes = columns.groupBy("sample").agg(F.count(F.lit(1)).alias("__n"))
+    packed = stored.groupBy("sample", "gene").agg(F.collect_list(F.struct("__pos", F.coalesce("value", F.lit(math.nan)).alias("value"))).alias("__s"))
+    return genes.select("sample", "gene").join(packed, ["sample", "gene"], "left").join(sizes, "sample", "left").select(
+        "sample", "gene", fill(F.col("__s.__pos"), F.col("__s.value"), F.coalesce("__n", F.lit(0))).alias("values")
     )
 
 
@@ -160,28 +188,16 @@ def wide_matrix(qc_counts: DataFrame, kept_genes: DataFrame) -> tuple[DataFrame,
 
     ``wide`` has (sample, gene, values) with one value per kept cell of the
     sample in ascending barcode order, zeros filled in; ``header`` has
-    (sample, cells), the barcodes in that order.  This is an export format for
-    tools that need dense text; each row holds one value per cell of its sample.
+    (sample, cells), the barcodes in that order.  A sample without kept cells
+    has empty arrays.  This is an export format for tools that need dense text;
+    each row holds one value per cell of its sample.
     """
-    cells = qc_counts.select("sample", "cell").distinct()
-    pos = cell_positions(cells)
-    n_cells = cells.groupBy("sample").agg(F.count(F.lit(1)).alias("__n"))
-    header = pos.groupBy("sample").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("__pos", "cell"))), lambda s: s["cell"]).alias("cells")
-    )
-    stored = (
-        qc_counts.join(pos, ["sample", "cell"])
-        .groupBy("sample", "gene").agg(F.map_from_entries(F.collect_list(F.struct("__pos", "value"))).alias("__m"))
-    )
-    genes = kept_genes.select("sample", "gene").join(cells.select("sample").distinct(), "sample", "left_semi")
-    dense = genes.join(stored, ["sample", "gene"], "left").join(n_cells, "sample").select(
-        "sample", "gene",
-        F.transform(
-            F.sequence(F.lit(0), F.col("__n") - 1),
-            lambda i: F.coalesce(F.element_at(F.col("__m"), i), F.lit(0.0)),
-        ).alias("values"),
-    )
-    return dense, header
+    pos = column_positions(qc_counts.select("sample", "cell").distinct(), ["cell"])
+    barcodes = pos.groupBy("sample").agg(F.array_sort(F.collect_list(F.struct("__pos", "cell"))).alias("__s"))
+    header = kept_genes.select("sample").distinct().join(barcodes, "sample", "left").select(
+        "sample", F.coalesce(F.col("__s.cell"), F.array().cast("array<string>")).alias("cells")
+    )
+    return dense_rows(kept_genes, qc_counts.join(pos, ["sample", "cell"]), pos), header
 
 
 def sample_summary(

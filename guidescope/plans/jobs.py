@@ -31,10 +31,11 @@ from guidescope.operators.normalize import normalize_log2 as _normalize_log2
 from guidescope.operators.variable_genes import highly_variable_genes as _highly_variable_genes
 from guidescope.plans.run import run_screen as _run_screen
 from guidescope.plans.screen import GuideParams, Screen
-from guidescope.session import workspace
+from guidescope.session import materialize, workspace
 from guidescope.sources.deliveries import DeliveredInputs
 from guidescope.sources.listing import discover_samples as _discover_samples
 from guidescope.sources.tables import ScreenInputs
+from guidescope.sources.text_formats import read_labelled_matrix
 from guidescope.streaming.guide_calls import ingest_guide_calls
 
 
@@ -419,6 +420,13 @@ def gene_rank_tests(spark: SparkSession, folder: str) -> DataFrame:
     return _screen(spark, folder).gene_tests
 
 
+def assess_saved_matrix(spark: SparkSession, saved: str) -> DataFrame:
+    """Ranked guides of a screen saved as labelled matrices, ``<saved>/<sample>.csv``."""
+    s = _screen(spark, saved)
+    s.perturbation_table = materialize(read_labelled_matrix(spark, f"{saved.rstrip('/')}/*.csv"))
+    return s.assessment
+
+
 # ---- findings -----------------------------------------------------------------
 def confirmed_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Genes that each target shifts, with size and direction, and whether all samples agree."""

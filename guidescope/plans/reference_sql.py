@@ -249,8 +249,8 @@ LEFT JOIN (SELECT b.sample, count(DISTINCT b.cell) AS guided_cells FROM cells b
 WIDE_MATRIX_EXPORT_SQL = _query(QC + """,
 qc_cell_pos AS (SELECT sample, cell, row_number() OVER (PARTITION BY sample ORDER BY cell) AS pos
                 FROM (SELECT DISTINCT sample, cell FROM qc_counts)),
-grid AS (SELECT k.sample, k.gene, p.cell, p.pos FROM kept_genes k JOIN qc_cell_pos p USING (sample))""", """
-SELECT g.sample, g.gene, list(coalesce(q.value, 0.0) ORDER BY g.pos) AS "values"
+grid AS (SELECT k.sample, k.gene, p.cell, p.pos FROM kept_genes k LEFT JOIN qc_cell_pos p USING (sample))""", """
+SELECT g.sample, g.gene, coalesce(list(coalesce(q.value, 0.0) ORDER BY g.pos) FILTER (WHERE g.pos IS NOT NULL), []) AS "values"
 FROM grid g LEFT JOIN qc_counts q USING (sample, gene, cell)
 GROUP BY g.sample, g.gene""")
 
