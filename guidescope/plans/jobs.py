@@ -22,6 +22,7 @@ from guidescope.operators import (
     findings,
     genome,
     guides,
+    off_targets,
     pca,
     perturbation,
     qc,
@@ -166,6 +167,12 @@ def locate_guides(spark: SparkSession, folder: str) -> DataFrame:
     return s.located(s.all_guides)
 
 
+def guide_off_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places that differ from a guide in at most 3 letters, and the genes there."""
+    s = _screen(spark, folder)
+    return off_targets.with_genes(materialize(off_targets.near_sites(s.all_guides, s.inputs.genome)), s.features)
+
+
 def resolve_unique_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Per guide, its hit count and coordinates when unique."""
     s = _screen(spark, folder)
