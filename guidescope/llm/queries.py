@@ -106,17 +106,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without the passages that occur again anywhere."""
+    """What is left of every document without the passages that occur again anywhere.
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    A character that a cut splits is shown as the replacement character in ``kept_text``;
+    the digest covers the bytes themselves.
+    """
+
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, found in zip(texts, spans):
             data = (text or "").encode()
             removed = repeated_passages.merged(found) if found is not None else []
             kept = b"".join(data[a:b] for a, b in zip([0, *(b for _, b in removed)], [*(a for a, _ in removed), len(data)]))
-            rows.append((len(data), len(data) - len(kept), len(removed), hashlib.sha256(kept).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+            rows.append((len(data), len(data) - len(kept), len(removed), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
     docs = repeated_passages.with_repeated_spans(table(spark, folder, "documents"), PASSAGE_BYTES)
     return docs.select("doc_id", cut("text", "spans").alias("d")).select("doc_id", "d.*")
