@@ -77,6 +77,13 @@ def build_count_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _screen(spark, folder).counts.select("sample", "cell", "gene", "gene_id", "value")
 
 
+def count_matrix_files(spark: SparkSession, delivery: str) -> DataFrame:
+    """Labelled long count table from the matrix, gene and barcode files of a delivery folder."""
+    s = _screen(spark, delivery)
+    s.inputs = DeliveredInputs(spark, delivery)
+    return s.counts.select("sample", "cell", "gene", "gene_id", "value")
+
+
 def top_cells_by_total(spark: SparkSession, folder: str) -> DataFrame:
     """Each sample's 1,000 cells with the most counts."""
     return counts.top_cells_by_total(_screen(spark, folder).counts, 1000).select("sample", "cell", "total", "rank")
