@@ -16,6 +16,7 @@ from guidescope.functions.columns import sample_condition, sample_replicate
 from guidescope.functions.frames import with_scalars
 from guidescope.operators.assignment import CONTROL
 from guidescope.operators.normalize import normalize_log2
+from guidescope.operators.quantiles import exact_quantiles
 from guidescope.session import materialize
 
 LABEL_COLUMNS = ["sample", "cell", "condition", "replicate", "guide", "target", "is_control"]
@@ -122,8 +123,8 @@ def guide_median_profile(table: DataFrame, genes: DataFrame) -> DataFrame:
     """Median per (condition, target, guide, gene) over the group's distinct cells, zeros counted.
 
     Stored values enter with frequency 1 and the group's missing cells as one
-    zero with frequency ``n_cells - n_stored``, so the exact ``percentile``
-    never materialises the zeros.
+    zero with frequency ``n_cells - n_stored``, so the zeros are never
+    materialised.
     """
     keys = ["condition", "target", "guide", "is_control"]
     gene_set = genes.select("gene").distinct()
@@ -140,7 +141,7 @@ def guide_median_profile(table: DataFrame, genes: DataFrame) -> DataFrame:
         .withColumn("__stored", F.coalesce(F.col("__stored"), F.lit(0)))
     )
     # Zeros sort first; when they are more than half the cells both middle
-    # values are 0, so only the other pairs need the exact percentile.
+    # values are 0, so only the other pairs need their values in order.
     zero_major = (F.col("n_cells") - F.col("__stored")) * 2 > F.col("n_cells")
     zero_medians = grid.where(zero_major).select(*keys, "gene", F.lit(0.0).alias("median"))
     rest = grid.where(~zero_major)
@@ -148,9 +149,7 @@ def guide_median_profile(table: DataFrame, genes: DataFrame) -> DataFrame:
         *keys, "gene", F.lit(0.0).alias("value"), (F.col("n_cells") - F.col("__stored")).cast("long").alias("freq")
     )
     needed = stored.join(rest.select(*keys, "gene"), [*keys, "gene"], "left_semi")
-    exact = needed.unionByName(zeros).groupBy(*keys, "gene").agg(
-        F.percentile("value", 0.5, F.col("freq")).alias("median")
-    )
+    exact = exact_quantiles(needed.unionByName(zeros), [*keys, "gene"], {"median": 0.5}, freq="freq")
     return zero_medians.unionByName(exact).select("condition", "target", "guide", "is_control", "gene", "median")
 
 

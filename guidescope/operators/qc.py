@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guidescope.operators.annotation import MITO_PREFIX
+from guidescope.operators.quantiles import exact_quantiles
 
 QC_METRICS = ["n_genes_by_counts", "total_counts", "pct_counts_mt", "pct_counts_ribo"]
 
@@ -160,15 +161,10 @@ def _metric_long(metrics: DataFrame) -> DataFrame:
 
 def qc_distribution(metrics: DataFrame) -> DataFrame:
     """Exact per-sample spread of the four QC metrics over cells with counts."""
-    return _metric_long(metrics).groupBy("sample", "metric").agg(
-        F.count("x").alias("n"),
-        F.min("x").alias("min"),
-        F.percentile("x", 0.25).alias("p25"),
-        F.percentile("x", 0.5).alias("median"),
-        F.percentile("x", 0.75).alias("p75"),
-        F.max("x").alias("max"),
-        F.avg("x").alias("mean"),
-    )
+    keys, rows = ["sample", "metric"], _metric_long(metrics)
+    spread = rows.groupBy(*keys).agg(F.count("x").alias("n"), F.min("x").alias("min"), F.max("x").alias("max"), F.avg("x").alias("mean"))
+    quartiles = exact_quantiles(rows, keys, {"p25": 0.25, "median": 0.5, "p75": 0.75}, value="x")
+    return spread.join(quartiles, keys, "left").select(*keys, "n", "min", "p25", "median", "p75", "max", "mean")
 
 
 def qc_distribution_approx(metrics: DataFrame, accuracy: int = 1000) -> DataFrame:
