@@ -16,6 +16,7 @@ from guidescope.operators import (
     annotation,
     assessment,
     assignment,
+    calibration,
     clusters,
     counts,
     doublets,
@@ -441,6 +442,11 @@ def assess_saved_matrix(spark: SparkSession, saved: str) -> DataFrame:
     return s.assessment
 
 
+def calibrated_guide_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each guide against random groups of its own and the control cells."""
+    return calibration.calibrated_guide_tests(_screen(spark, folder).perturbation_table)
+
+
 # ---- findings -----------------------------------------------------------------
 def confirmed_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Genes that each target shifts, with size and direction, and whether all samples agree."""
