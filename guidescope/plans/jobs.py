@@ -18,6 +18,7 @@ from guidescope.operators import (
     assignment,
     calibration,
     clusters,
+    conditions,
     counts,
     doublets,
     findings,
@@ -465,6 +466,16 @@ def signature_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return findings.signature_similarity(_screen(spark, folder).group_means)
 
 
+def differentiation_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Targets whose cells stand nearer to stem cells, or to neurons, than control cells do."""
+    return conditions.differentiation_shift(_screen(spark, folder).perturbation_table)
+
+
+def condition_specific_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes that a target shifts differently in stem cells and in neurons."""
+    return conditions.condition_specific_effects(_screen(spark, folder).perturbation_table)
+
+
 def target_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Targets whose cells are lost or enriched between stem cells and neurons."""
     s = _screen(spark, folder)
