@@ -1,9 +1,9 @@
 """Main text of web pages, by a probabilistic model over the document tree.
 
-Every element and every block of text is a node that is main text or not.  A
-node's tag, its class and id words, and a block's length and links speak for one
-or the other; so does the state of its parent.  These potentials are counted on
-labelled pages.  On a new page, messages passed from the leaves to the root and
+Every element and every block of text is a node that is main text or not.  An
+element's class and id words, and a block's length and links, speak for one or
+the other; so does the state of its parent, in a way that depends on the
+element's tag.  These potentials are counted on labelled pages.  On a new page, messages passed from the leaves to the root and
 back give each block's probability, exactly, as the graph is a tree.
 
 Null pages count as empty and give an empty text.  Broken markup is read as far
@@ -30,6 +30,9 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset foo
 # An open head ends where anything but these begins.
 IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 SMOOTHING = 0.5
+# The lengths of all blocks of a page have no more say than those of this many: they resemble each other, so they are no
+# separate witnesses.
+VOICES = 16
 
 
 class Page(HTMLParser):
@@ -37,7 +40,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.parents, self.features, self.labels = [-1], [[]], [False]
+        self.parents, self.tags, self.features, self.labels = [-1], [""], [[]], [False]
         self.blocks: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("", 0)]
         self.unread, self.links, self.text, self.linked = 0, 0, [], 0
@@ -45,8 +48,9 @@ class Page(HTMLParser):
         self.close()
         self.end_block()
 
-    def add(self, features: list[str], label: bool) -> int:
+    def add(self, tag: str, features: list[str], label: bool) -> int:
         self.parents.append(self.open[-1][1])
+        self.tags.append(tag)
         self.features.append(features)
         self.labels.append(label)
         return len(self.parents) - 1
@@ -58,7 +62,7 @@ class Page(HTMLParser):
             words = text.count(" ") + 1
             share = self.linked / len(text)
             features = [f"words {min(6, words.bit_length())}", f"links {0 if not share else 1 if share < 0.5 else 2}", f"sentence {text[-1] in '.!?'}"]
-            self.blocks.append((self.add(features, self.labels[self.open[-1][1]]), text))
+            self.blocks.append((self.add("", features, self.labels[self.open[-1][1]]), text))
         self.text, self.linked = [], 0
 
     def end_head(self) -> None:
@@ -82,9 +86,9 @@ class Page(HTMLParser):
             return
         self.end_block()
         given = dict(attrs)
-        named = re.findall("[a-z]+", " ".join(given.get(a) or "" for a in ("class", "id", "role")).lower())
+        named = re.findall("[A-Z]?[a-z]+|[A-Z]+", " ".join(given.get(a) or "" for a in ("class", "id", "role")))
         label = (self.labels[self.open[-1][1]] or "data-main" in given) and "data-rest" not in given
-        self.open.append((tag, self.add([f"tag {tag}", *(f"name {n}" for n in named)], label)))
+        self.open.append((tag, self.add(tag, [f"name {n}" for n in sorted({n.lower() for n in named})], label)))
 
     def handle_endtag(self, tag):
         at = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k][0] == tag), 0)
@@ -106,31 +110,50 @@ class Page(HTMLParser):
 
 
 class ContentModel:
-    """Log potentials of features and of parent-child states, from counts on labelled pages."""
+    """Log potentials of features and of parent-child states, from counts on labelled pages.
 
-    def __init__(self, counts: dict[tuple[str, bool], int]):
-        self.evidence, self.follows = {}, {}
+    ``features`` counts (feature, state), ``follows`` (tag, parent's state, state); blocks have the tag "".
+    """
+
+    def __init__(self, features: dict[tuple[str, bool], int], follows: dict[tuple[str, bool, bool], int]):
         totals = Counter()
-        for (name, label), n in counts.items():
-            totals[name.split(" ")[0], label] += n
-        for name in {name for name, _ in counts}:
-            kind = name.split(" ")[0]
-            share = [(counts.get((name, s), 0) + SMOOTHING) / (totals[kind, s] + 2 * SMOOTHING) for s in (False, True)]
-            if kind == "under":
-                self.follows[name == "under True"] = [(counts.get((name, s), 0) + SMOOTHING) for s in (False, True)]
-            else:
-                self.evidence[name] = log(share[1] / share[0])
-        self.follows = {parent: [n / sum(ns) for n in ns] for parent, ns in self.follows.items()}
+        for (name, state), n in features.items():
+            # Of an element's children each tag counts once; their total is the number of elements, under "in <tag> ".
+            if not name.startswith("in ") or name.endswith(" "):
+                totals[name.rpartition(" ")[0], state] += n
+        self.evidence = {}
+        for name in {name for name, _ in features}:
+            share = [(features.get((name, s), 0) + SMOOTHING) / (totals[name.rpartition(" ")[0], s] + 2 * SMOOTHING) for s in (False, True)]
+            self.evidence[name] = log(share[1] / share[0])
+        # A tag's own counts, with those of all elements behind them as one further page.
+        every = Counter()
+        for (tag, parent, state), n in follows.items():
+            every[parent, state] += n if tag else 0
+        self.usual = self.shares(lambda parent, state: every[parent, state] + SMOOTHING)
+        self.follows = {
+            tag: self.shares(lambda parent, state, tag=tag: follows.get((tag, parent, state), 0) + (self.usual[parent][state] if tag else 0.01))
+            for tag in {tag for tag, _, _ in follows}
+        }
+
+    @staticmethod
+    def shares(count) -> list[list[float]]:
+        """For each state of the parent, the shares of a child's two states."""
+        return [[count(parent, state) / (count(parent, False) + count(parent, True)) for state in (False, True)] for parent in (False, True)]
 
     def probabilities(self, page: Page) -> list[float]:
         """Each node's probability of being main text, by sum-product messages over the tree."""
         n = len(page.parents)
-        weight = [exp(max(-30.0, min(30.0, sum(self.evidence.get(f, 0.0) for f in features)))) for features in page.features]
-        off, on = self.follows.get(False, [0.5, 0.5]), self.follows.get(True, [0.5, 0.5])
+        say = min(1.0, VOICES / max(1, len(page.blocks)))
+        votes = [(1.0 if tag else say) * sum(self.evidence.get(f, 0.0) for f in features) for tag, features in zip(page.tags, page.features)]
+        for parent, tag in set(zip(page.parents[1:], page.tags[1:])):
+            votes[parent] += self.evidence.get(f"in {page.tags[parent]} {tag}", 0.0)
+        weight = [exp(max(-30.0, min(30.0, vote))) for vote in votes]
+        edges = [self.follows.get(tag, self.usual) for tag in page.tags]
         # below: a node's own evidence and all from below it; up: its message to the parent's two states.
         below, up = [[1.0, w] for w in weight], [(1.0, 1.0)] * n
         for k in range(n - 1, 0, -1):
             a, b = below[k]
+            off, on = edges[k]
             up[k] = (off[0] * a + off[1] * b, on[0] * a + on[1] * b)
             total = up[k][0] + up[k][1]
             up[k] = (up[k][0] / total, up[k][1] / total)
@@ -144,6 +167,7 @@ class ContentModel:
             # The parent's belief without what this node told it.
             parent = belief[page.parents[k]]
             rest = (parent[0] / up[k][0], parent[1] / up[k][1])
+            off, on = edges[k]
             a = below[k][0] * (rest[0] * off[0] + rest[1] * on[0])
             b = below[k][1] * (rest[0] * off[1] + rest[1] * on[1])
             belief[k] = (a / (a + b), b / (a + b))
@@ -164,13 +188,20 @@ def fit_content_model(labelled: DataFrame, html: str = "html") -> ContentModel:
             seen = Counter()
             for content in batch[html]:
                 page = Page(content)
-                for parent, features, label in zip(page.parents[1:], page.features[1:], page.labels[1:]):
-                    seen.update((f, label) for f in [*features, f"under {page.labels[parent]}"])
-            yield pd.DataFrame([(f, s, n) for (f, s), n in seen.items()], columns=["feature", "main", "count"])
-
-    counted = labelled.mapInPandas(count, "feature string, main boolean, count long")
-    rows = counted.groupBy("feature", "main").agg(F.sum("count").alias("count")).collect()
-    return ContentModel({(r["feature"], r["main"]): r["count"] for r in rows})
+                for parent, tag, features, label in zip(page.parents[1:], page.tags[1:], page.features[1:], page.labels[1:]):
+                    seen.update((f, None, label) for f in features)
+                    seen[tag, page.labels[parent], label] += 1
+                # What the children's tags say about an element.
+                seen.update((f"in {page.tags[k]} {tag}", None, page.labels[k]) for k, tag in set(zip(page.parents[1:], page.tags[1:])))
+                seen.update((f"in {tag} ", None, label) for tag, label in zip(page.tags, page.labels))
+            yield pd.DataFrame([(*found, n) for found, n in seen.items()], columns=["name", "parent", "main", "count"])
+
+    counted = labelled.select(html).mapInPandas(count, "name string, parent boolean, main boolean, count long")
+    rows = counted.groupBy("name", "parent", "main").agg(F.sum("count").alias("count")).collect()
+    return ContentModel(
+        {(r["name"], r["main"]): r["count"] for r in rows if r["parent"] is None},
+        {(r["name"], r["parent"], r["main"]): r["count"] for r in rows if r["parent"] is not None},
+    )
 
 
 def main_text_column(html: Column, model: ContentModel, spark: SparkSession) -> Column:

@@ -222,11 +222,48 @@ def test_quality_rules_find_repetitive_texts(spark):
     assert quality.score_quality(table, rules).where("score is null or score < 0 or score > 1").count() == 0
 
 
-def test_main_text_of_pages(spark):
-    model = pages.fit_content_model(spark.createDataFrame([(p,) for p in labelled_pages()], "html string"))
+@pytest.fixture(scope="module")
+def page_model(spark):
+    return pages.fit_content_model(spark.createDataFrame([(p,) for p in labelled_pages()], "html string"))
+
+
+def test_main_text_of_pages(page_model):
+    model = page_model
     page = '<body><nav><a href="/">Home</a></nav><article><h1>Tea &amp; milk</h1><p>' + "A long line\n of text. " * 20 + "<br><p>End</article><footer>&copy; 2020"
     assert model.main_text(page) == "Tea & milk\n" + " ".join(["A long line of text."] * 20) + "\nEnd"
     for start in ("<body><article><p>", "<article><p>", ""):
         assert model.main_text("<html><head><meta charset=utf-8><title>Tea</title>" + start + "A long line of text. " * 20) == " ".join(["A long line of text."] * 20)
     assert [model.main_text(p) for p in (None, "", "<", "</p></div>", "<script>x</script>")][0:2] == ["", ""]
     assert re.search("word", model.main_text(labelled_pages(1)[0]))
+
+
+LINE = " ".join(["A long line of text with many words in it."] * 6)
+WANTED = f'<p>{LINE}</p><p>Short.</p><ul><li>one</li><li><a href="/">two</a></li></ul><p><a href="/x">See more</a></p>'
+
+
+@pytest.mark.parametrize("body", [
+    # Adverts, forms, footers and comments inside the article, and a long discussion after it.
+    f'<article><h1>T</h1>{WANTED}<div class="ad"><p>Buy now.</p></div><form><p>{LINE}</p></form><footer>By me</footer>'
+    f'<div class="comments"><div class="comment"><p>{LINE}</p></div></div></article><section id="comments">{f"<div><p>{LINE}</p></div>" * 40}</section>',
+    # Containers within containers, and comments that are articles themselves.
+    f'<div id="page" class="site"><header id="masthead"><a href="/">Site</a></header><div id="content"><main id="primary"><article class="post-12">'
+    f'<header class="entry-header"><h1>T</h1></header><div class="entry-content">{WANTED}</div><footer class="entry-footer">Posted in x</footer></article>'
+    f'<div id="comments" class="comments-area"><ol class="comment-list"><li><article class="comment-body"><p>{LINE}</p></article></li></ol></div></main></div>'
+    f'<aside id="secondary" class="widget-area">{LINE}</aside></div>',
+    # No container at all.
+    f'<div class="menu"><a href="/">a</a></div><h1>T</h1>{WANTED}<div class="footer">c</div>',
+    # Class words written together.
+    f'<div class="storyWrap"><div class="storyText"><h1>T</h1>{WANTED}<div class="advertBox">x y</div></div>'
+    f'<div class="shareBar"><a href="/">t</a></div><div class="userComments"><p>{LINE}</p></div></div>',
+])
+def test_main_text_of_layouts_outside_the_training(page_model, body):
+    assert page_model.main_text(f"<html><head><title>x</title></head><body>{body}</body></html>") == f"T\n{LINE}\nShort.\none\ntwo\nSee more"
+
+
+def test_main_text_of_other_made_up_pages(page_model):
+    right = []
+    for content in labelled_pages(300, seed=9):
+        page = pages.Page(content)
+        chances = page_model.probabilities(page)
+        right += [(chances[node] >= 0.5) == page.labels[node] for node, _ in page.blocks]
+    assert np.mean(right) >= 0.98
