@@ -17,7 +17,7 @@ LENGTHS = {"s": (1, 5), "t": (5, 25), "p": (20, 150)}
 LINKS = '<ul><li><a href="/">{s}</a></li><li><a href="/a">{s}</a></li><li><a href="/b">{s}</a></li></ul>'
 
 WANTED = [
-    "<p>{p}</p>", "<p>{p}</p>", "<p>{p}</p>", "<p>{t}</p>", "<p>{t}</p>", "<p>{s}</p>", "<h2>{s}</h2>", "<h3>{t}</h3>",
+    "{p}", "<p>{p}</p>", "<p>{p}</p>", "<p>{p}</p>", "<p>{t}</p>", "<p>{t}</p>", "<p>{s}</p>", "<h2>{s}</h2>", "<h3>{t}</h3>",
     '<p>{s} <a href="/c">{s}</a></p>', '<p><a href="/d">{t}</a></p>', '<p>{t} <a href="/e">{s}</a> {t}</p>',
     "<ul><li>{s}</li><li>{s}</li><li>{t}</li></ul>", "<ol><li>{t}</li><li><p>{t}</p></li></ol>", LINKS,
     "<table><tr><th>{s}</th><td>{s}</td></tr><tr><th>{s}</th><td>{t}</td></tr></table>", "<pre>{t}</pre>",
@@ -74,7 +74,7 @@ def site_header(r: random.Random) -> str:
 
 def main_part(r: random.Random) -> str:
     """The main text in its container, with unwanted parts among its own."""
-    title = r.choice(["<h1>{s}</h1>", "<h1>{t}</h1>", "<header><h1>{s}</h1></header>", ""])
+    title = r.choice(["<h1>{s}</h1>", "<h1>{t}</h1>", "", element("header", r.choice(["", "header", r.choice(MAIN_NAMES) + " header"]), "<h1>{s}</h1>")])
     parts = [r.choice(WANTED) for _ in range(r.randint(2, 15))]
     for _ in range(r.choice([0, 0, 1, 2, 3, 5])):
         parts.insert(r.randint(0, len(parts)), unwanted_part(r, " data-rest"))

@@ -29,10 +29,12 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 # An open head ends where anything but these begins.
 IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
+# What blocks of text have in place of a tag.
+TEXT = "#text"
 SMOOTHING = 0.5
 # The lengths of all blocks of a page have no more say than those of this many: they resemble each other, so they are no
 # separate witnesses.
-VOICES = 16
+VOICES = 6
 
 
 class Page(HTMLParser):
@@ -43,7 +45,7 @@ class Page(HTMLParser):
         self.parents, self.tags, self.features, self.labels = [-1], [""], [[]], [False]
         self.blocks: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("", 0)]
-        self.unread, self.links, self.text, self.linked = 0, 0, [], 0
+        self.unread, self.links, self.text, self.linked, self.in_body = 0, 0, [], 0, False
         self.feed(html)
         self.close()
         self.end_block()
@@ -62,16 +64,25 @@ class Page(HTMLParser):
             words = text.count(" ") + 1
             share = self.linked / len(text)
             features = [f"words {min(6, words.bit_length())}", f"links {0 if not share else 1 if share < 0.5 else 2}", f"sentence {text[-1] in '.!?'}"]
-            self.blocks.append((self.add("", features, self.labels[self.open[-1][1]]), text))
+            self.blocks.append((self.add(TEXT, features, self.labels[self.open[-1][1]]), text))
         self.text, self.linked = [], 0
 
     def end_head(self) -> None:
         while any(name == "head" for name, _ in self.open):
             self.handle_endtag("head")
 
+    def begin_body(self) -> None:
+        """Open the body that a page without its tag has all the same."""
+        self.end_head()
+        if not self.in_body:
+            self.handle_starttag("body", [])
+
     def handle_starttag(self, tag, attrs):
-        if tag == "body" or (self.open[-1][0] == "head" and tag not in IN_HEAD):
+        if tag == "body":
             self.end_head()
+            self.in_body = True
+        elif tag not in IN_HEAD and not self.unread or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.begin_body()
         if tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -102,8 +113,8 @@ class Page(HTMLParser):
         del self.open[at:]
 
     def handle_data(self, data):
-        if self.open[-1][0] == "head" and data.strip():
-            self.end_head()
+        if data.strip() and (self.open[-1][0] == "head" or not self.unread):
+            self.begin_body()
         if not self.unread:
             self.text.append(data)
             self.linked += len(data) if self.links else 0
@@ -112,7 +123,7 @@ class Page(HTMLParser):
 class ContentModel:
     """Log potentials of features and of parent-child states, from counts on labelled pages.
 
-    ``features`` counts (feature, state), ``follows`` (tag, parent's state, state); blocks have the tag "".
+    ``features`` counts (feature, state), ``follows`` (tag, parent's state, state).
     """
 
     def __init__(self, features: dict[tuple[str, bool], int], follows: dict[tuple[str, bool, bool], int]):
@@ -128,10 +139,10 @@ class ContentModel:
         # A tag's own counts, with those of all elements behind them as one further page.
         every = Counter()
         for (tag, parent, state), n in follows.items():
-            every[parent, state] += n if tag else 0
+            every[parent, state] += n if tag != TEXT else 0
         self.usual = self.shares(lambda parent, state: every[parent, state] + SMOOTHING)
         self.follows = {
-            tag: self.shares(lambda parent, state, tag=tag: follows.get((tag, parent, state), 0) + (self.usual[parent][state] if tag else 0.01))
+            tag: self.shares(lambda parent, state, tag=tag: follows.get((tag, parent, state), 0) + (self.usual[parent][state] if tag != TEXT else 0.01))
             for tag in {tag for tag, _, _ in follows}
         }
 
@@ -144,7 +155,7 @@ class ContentModel:
         """Each node's probability of being main text, by sum-product messages over the tree."""
         n = len(page.parents)
         say = min(1.0, VOICES / max(1, len(page.blocks)))
-        votes = [(1.0 if tag else say) * sum(self.evidence.get(f, 0.0) for f in features) for tag, features in zip(page.tags, page.features)]
+        votes = [(say if tag == TEXT else 1.0) * sum(self.evidence.get(f, 0.0) for f in features) for tag, features in zip(page.tags, page.features)]
         for parent, tag in set(zip(page.parents[1:], page.tags[1:])):
             votes[parent] += self.evidence.get(f"in {page.tags[parent]} {tag}", 0.0)
         weight = [exp(max(-30.0, min(30.0, vote))) for vote in votes]
