@@ -67,8 +67,8 @@ class Regions:
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.up[: len(data)], out=sums[1:])
         pieces = mixed((sums[self.piece :] - sums[: -self.piece]) * self.down[: len(data) - self.piece + 1])
-        # The place fills the low bits, so the leftmost of equal hashes is taken.
-        places = np.uint64((1 << 28) - 1)
+        # The place fills the low bits, so the leftmost of equal hashes is taken; no text has more bytes than they count.
+        places = np.uint64((1 << 31) - 1)
         least = sliding_minimum((pieces & ~places) | np.arange(len(pieces), dtype=np.uint64), self.length - self.piece + 1)
         anchor = (least & places).astype(np.int64)
         owner = np.searchsorted(ends, np.arange(n), side="right")
