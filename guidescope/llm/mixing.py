@@ -4,9 +4,9 @@ Every source queues its documents in a shuffled order, and again for a second
 pass.  A document's virtual finish time is the number of tokens its source has
 queued up to its end, divided by the source's weight.  Served in the order of
 those times, all sources advance at their weights' pace until one has been
-taken in full, whose share then goes to the others.  The mix is this queue,
-sorted by range over the whole corpus and cut where its token budget ends; a
-document being served at that moment counts with the tokens it has received.
+taken in full, whose share then goes to the others.  The mix is this queue up to
+the finish time at which its token budget ends; a document being served at that
+moment counts with the tokens it has received.
 
 Documents without words, and with null texts, have size 0 and are not taken.
 A null source is a source of its own, last in order.  Ties in the shuffled order
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from guidescope.llm.row_keys import with_row_key
+from guidescope.session import materialize
 
 # A document is any source's at most this many times.
 PASSES = 2
@@ -59,9 +60,14 @@ def source_targets(sizes: DataFrame, weights: list[float], budget_share: float)
 
 
 def fair_queue(docs: DataFrame, weights: list[float], budget_share: float, seed: int = 0, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """(key, source, pass, size, source_size, target, taken, finish) of everything in the mix, in its order."""
+    """(key, source, pass, size, source_size, target, taken, finish) of all documents, once for each pass.
+
+    ``finish`` is the document's place in the mix.
+    """
     sizes = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
     sizes = sizes.withColumn("order", F.xxhash64("key", F.lit(seed))).withColumn("piece", F.pmod(F.shiftright("order", 40), F.lit(PIECES)))
+    # Words are counted once, in the only pass over the texts.
+    sizes = materialize(sizes)
     targets = source_targets(sizes, weights, budget_share)
     pieces = (
         sizes.groupBy("source", "piece").agg(F.sum("size").alias("piece_size"))
@@ -76,9 +82,10 @@ def fair_queue(docs: DataFrame, weights: list[float], budget_share: float, seed:
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(PASSES - 1))))
         .withColumn("served", F.col("pass") * F.col("source_size") + F.col("queued") + F.col("up_to"))
         .withColumn("finish", F.col("served") / F.col("weight"))
-        .withColumn("taken", F.greatest(F.lit(0), F.least("size", F.round(F.col("target")).cast("long") - F.col("served") + F.col("size"))))
+        # What is served after the end of the budget is not taken.
+        .withColumn("late", F.round((F.col("finish") - F.col("end")) * F.col("weight")).cast("long"))
+        .withColumn("taken", F.col("size") - F.least("size", F.greatest(F.lit(0), "late")))
         .select(F.col("key").alias(key), F.col("source").alias(source), "pass", "size", "source_size", "target", "taken", "finish")
-        .orderBy("finish", key)
     )
 
 
