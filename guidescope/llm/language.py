@@ -1,8 +1,9 @@
 """Language identification: known words first, then ever shorter character n-grams.
 
-Each language has log frequencies for its most frequent words.  A word known to
-any language scores by those; an unseen word scores by its characters, taking at
-every position the longest n-gram that any language knows.  A text's language is
+Each language has log frequencies for all words and n-grams of its labelled texts.
+A word known to any language scores by those; an unseen word scores by its
+characters, taking at every position the longest n-gram that any language knows.
+Words are stored as 64-bit hashes, so long ones take no more room than others.  A text's language is
 the one with the largest sum over all its words.
 
 Null texts and texts without letters are ``und`` with score 0.  Ties go to the
@@ -17,19 +18,19 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
 # The model is fitted on about this many labelled rows of each language, chosen by a hash; on all where there are fewer.
 TRAINING_ROWS = 5_000
-# Bounds of the model, per language: words, and n-grams of each length.
-WORDS, GRAMS, LONGEST_GRAM = 20_000, 5_000, 4
+LONGEST_GRAM = 4
 # Scores of unseen words kept per Python worker; emptied when full.
 CACHED_WORDS = 300_000
+# Unseen words that are longer are read piece by piece, so that what is kept of them stays small.
 MOST_CHARS = 40
 
 
@@ -45,7 +46,7 @@ def pieces(word: str) -> list[str]:
 
 
 def letter_counts(labelled: DataFrame, lang: str, text: str) -> DataFrame:
-    """(lang, n, gram, count): the words (n = 0) and character n-grams of all labelled texts."""
+    """(lang, n, gram, count): the hashes of words (n = 0) and the character n-grams of all labelled texts."""
 
     def count(batches):
         for batch in batches:
@@ -53,7 +54,7 @@ def letter_counts(labelled: DataFrame, lang: str, text: str) -> DataFrame:
                 words = Counter()
                 for t in texts:
                     words.update(LETTERS.findall(t.lower()))
-                found = {(0, w): c for w, c in words.items() if len(w) <= MOST_CHARS}
+                found = {(0, str(xxhash.xxh64_intdigest(w))): c for w, c in words.items()}
                 parts = Counter()
                 for w, c in words.items():
                     for part in pieces(w):
@@ -77,14 +78,19 @@ class LanguageModel:
         self.langs = sorted(counts["lang"].unique())
         at = {name: k for k, name in enumerate(self.langs)}
         # Row 0 scores nothing; words and n-grams point to the rows of one table.
-        self.words: dict[str, int] = {}
+        self.words, self.first_word = np.zeros(0, dtype=np.uint64), 1
         self.grams: dict[str, int] = {}
         scores = [np.zeros((1, len(self.langs)))]
         for n in range(LONGEST_GRAM + 1):
             part = counts[counts["n"] == n]
+            if not n:
+                part = part.assign(gram=part["gram"].astype(np.uint64)).sort_values("gram")
             names = {g: k for k, g in enumerate(part["gram"].unique())}
             at_row = sum(map(len, scores))
-            (self.grams if n else self.words).update((g, at_row + k) for g, k in names.items())
+            if n:
+                self.grams.update((g, at_row + k) for g, k in names.items())
+            else:
+                self.words = np.array(list(names), dtype=np.uint64)
             table = np.full((len(names), len(self.langs)), 0.5)
             table[part["gram"].map(names), part["lang"].map(at)] += part["count"]
             table = np.log(table / table.sum(axis=0)) if len(table) else table
@@ -97,12 +103,19 @@ class LanguageModel:
         self.row_of: dict[str, int] = {}
         self.rows = np.zeros((0, len(self.langs)))
 
+    def known(self, words: list[str]) -> np.ndarray:
+        """The score rows of words, 0 for unseen ones."""
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+        at = np.searchsorted(self.words, hashes)
+        found = self.words[np.minimum(at, len(self.words) - 1)] == hashes
+        return np.where(found, at + self.first_word, 0)
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log frequencies of words in each language, unseen ones backing off to their n-grams."""
         rows, starts, grams = [], [], self.grams
-        for word in words:
+        for word, row in zip(words, self.known(words).tolist()):
             starts.append(len(rows))
-            rows.append(self.words.get(word, 0))
+            rows.append(row)
             if not rows[-1]:
                 marked = f"<{word}>"
                 for i in range(len(marked) - 1):
@@ -125,11 +138,12 @@ class LanguageModel:
                 self.forget()
             new = list(set(words).difference(self.row_of))
             long = [w for w in new if len(w) > MOST_CHARS]
+            unseen = {w for w, row in zip(long, self.known(long).tolist()) if not row} if long else ()
+            if unseen:
+                words = [part for w in words for part in (pieces(w) if w in unseen else [w])]
+                new = list(set(words).difference(self.row_of))
             if new:
-                self.grow([w for w in new if len(w) <= MOST_CHARS])
-            if long:
-                words = [w for w in words if len(w) <= MOST_CHARS] + [part for w in words if len(w) > MOST_CHARS for part in pieces(w)]
-                self.grow(list(set(words).difference(self.row_of)))
+                self.grow(new)
             at = np.fromiter(map(self.row_of.__getitem__, words), dtype=np.int64, count=len(words))
             total = self.rows[at].sum(axis=0)
             best = int(total.argmax())
@@ -154,13 +168,7 @@ def fit_language_model(labelled: DataFrame, key: str = "doc_id", lang: str = "la
     # The text tells rows apart whose keys are missing.
     place = F.pmod(F.xxhash64(key, text), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sample = usable.join(F.broadcast(sizes), F.col(lang) == F.col("__lang")).where(place * F.col("__rows") < rows)
-    ranked = Window.partitionBy("lang", "n").orderBy(F.desc("count"), "gram")
-    counts = (
-        letter_counts(sample, lang, text)
-        .withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= F.when(F.col("n") == 0, WORDS).otherwise(GRAMS))
-    )
-    return LanguageModel(counts.select("lang", "n", "gram", "count").toPandas())
+    return LanguageModel(letter_counts(sample, lang, text).toPandas())
 
 
 def language_column(text: Column, model) -> Column:

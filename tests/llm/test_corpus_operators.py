@@ -102,6 +102,15 @@ def test_unlabelled_documents_with_letters_stay(spark, docs):
     assert {r["doc_id"] for r in kept.collect()} == set(rows_of(docs)) - {300, 301, 302}
 
 
+def test_long_words_are_known_as_words(spark):
+    # Two made-up words of the same letters in another order: their pieces tell little, the words all.
+    one, other = "ab" * 30 + "c", "ba" * 30 + "c"
+    labelled = spark.createDataFrame([(1, "aa", f"{one} x"), (2, "bb", f"{other} x")], "doc_id long, lang string, text string")
+    model = language.fit_language_model(labelled)
+    assert model.known([one, other, one[1:]]).astype(bool).tolist() == [True, True, False]
+    assert model.predict([one, other])["lang_pred"].tolist() == ["aa", "bb"]
+
+
 def test_mix_reaches_every_target(docs):
     queue = mixing.fair_queue(docs, [5, 2, 1], 1.5).collect()
     words = {k: len(t.split()) for k, t in rows_of(docs).items()}
