@@ -18,6 +18,8 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +47,13 @@ def pieces(word: str) -> list[str]:
     return [word[i : i + MOST_CHARS] for i in range(0, len(word), MOST_CHARS)]
 
 
+def word_hashes(words) -> np.ndarray:
+    """64-bit hashes of a sized collection of words."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words)).view(np.int64)
+
+
 def letter_counts(labelled: DataFrame, lang: str, text: str) -> DataFrame:
-    """(lang, n, gram, count): the hashes of words (n = 0) and the character n-grams of all labelled texts."""
+    """(lang, n, word, gram, count): the words (n = 0), as hashes, and the character n-grams of all labelled texts."""
 
     def count(batches):
         for batch in batches:
@@ -54,7 +61,7 @@ def letter_counts(labelled: DataFrame, lang: str, text: str) -> DataFrame:
                 words = Counter()
                 for t in texts:
                     words.update(LETTERS.findall(t.lower()))
-                found = {(0, str(xxhash.xxh64_intdigest(w))): c for w, c in words.items()}
+                yield pd.DataFrame({"lang": name, "n": 0, "word": word_hashes(words), "gram": "", "count": list(words.values())})
                 parts = Counter()
                 for w, c in words.items():
                     for part in pieces(w):
@@ -64,35 +71,36 @@ def letter_counts(labelled: DataFrame, lang: str, text: str) -> DataFrame:
                     for w, c in parts.items():
                         for g in grams(w, n):
                             of_n[g] += c
-                    found.update(((n, g), c) for g, c in of_n.items())
-                yield pd.DataFrame([(name, n, g, c) for (n, g), c in found.items()], columns=["lang", "n", "gram", "count"])
+                    yield pd.DataFrame({"lang": name, "n": n, "word": 0, "gram": list(of_n), "count": list(of_n.values())})
 
-    counted = labelled.select(lang, text).mapInPandas(count, "lang string, n int, gram string, count long")
-    return counted.groupBy("lang", "n", "gram").agg(F.sum("count").alias("count"))
+    counted = labelled.select(lang, text).mapInPandas(count, "lang string, n int, word long, gram string, count long")
+    return counted.groupBy("lang", "n", "word", "gram").agg(F.sum("count").alias("count"))
 
 
 class LanguageModel:
     """Per-language log frequencies of words and n-grams, and the scoring of texts."""
 
-    def __init__(self, counts: pd.DataFrame):
-        self.langs = sorted(counts["lang"].unique())
-        at = {name: k for k, name in enumerate(self.langs)}
+    def __init__(self, counts: pa.Table):
+        """From the rows of ``letter_counts``, of which a large model has millions."""
+        self.langs = sorted(pc.unique(counts["lang"]).to_pylist())
+        lang = pc.index_in(counts["lang"], pa.array(self.langs, pa.string())).to_numpy()
+        length, count = counts["n"].to_numpy(), counts["count"].to_numpy()
         # Row 0 scores nothing; words and n-grams point to the rows of one table.
-        self.words, self.first_word = np.zeros(0, dtype=np.uint64), 1
+        self.words, self.first_word = np.zeros(0, dtype=np.int64), 1
         self.grams: dict[str, int] = {}
         scores = [np.zeros((1, len(self.langs)))]
         for n in range(LONGEST_GRAM + 1):
-            part = counts[counts["n"] == n]
-            if not n:
-                part = part.assign(gram=part["gram"].astype(np.uint64)).sort_values("gram")
-            names = {g: k for k, g in enumerate(part["gram"].unique())}
-            at_row = sum(map(len, scores))
+            rows = np.flatnonzero(length == n)
             if n:
-                self.grams.update((g, at_row + k) for g, k in names.items())
+                grams = counts["gram"].take(rows).combine_chunks().dictionary_encode()
+                at_row, row = sum(map(len, scores)), grams.indices.to_numpy()
+                self.grams.update((g, at_row + k) for k, g in enumerate(grams.dictionary.to_pylist()))
+                names = len(grams.dictionary)
             else:
-                self.words = np.array(list(names), dtype=np.uint64)
-            table = np.full((len(names), len(self.langs)), 0.5)
-            table[part["gram"].map(names), part["lang"].map(at)] += part["count"]
+                self.words, row = np.unique(counts["word"].to_numpy()[rows], return_inverse=True)
+                names = len(self.words)
+            table = np.full((names, len(self.langs)), 0.5)
+            table[row, lang[rows]] += count[rows]
             table = np.log(table / table.sum(axis=0)) if len(table) else table
             # N-grams of length n overlap n times.
             scores.append(table / max(1, n))
@@ -105,7 +113,7 @@ class LanguageModel:
 
     def known(self, words: list[str]) -> np.ndarray:
         """The score rows of words, 0 for unseen ones."""
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+        hashes = word_hashes(words)
         at = np.searchsorted(self.words, hashes)
         found = self.words[np.minimum(at, len(self.words) - 1)] == hashes
         return np.where(found, at + self.first_word, 0)
@@ -168,7 +176,7 @@ def fit_language_model(labelled: DataFrame, key: str = "doc_id", lang: str = "la
     # The text tells rows apart whose keys are missing.
     place = F.pmod(F.xxhash64(key, text), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sample = usable.join(F.broadcast(sizes), F.col(lang) == F.col("__lang")).where(place * F.col("__rows") < rows)
-    return LanguageModel(letter_counts(sample, lang, text).toPandas())
+    return LanguageModel(letter_counts(sample, lang, text).toArrow())
 
 
 def language_column(text: Column, model) -> Column:
