@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from guidescope.functions.frames import with_scalars
 from guidescope.operators.assessment import gene_rank_tests
 from guidescope.operators.assignment import CONTROL
+from guidescope.operators.perturbation import once_per_cell
 from guidescope.operators.stats import bh_adjust
 
 BEFORE, AFTER = "iPSC", "neuron"
 PAIR, CELL = ["condition", "target"], ["sample", "cell"]
 
 
-def differentiation_shift(table: DataFrame, before: str = BEFORE, after: str = AFTER) -> DataFrame:
+def differentiation_shift(table: DataFrame, before: str = BEFORE, after: str = AFTER, labels: DataFrame | None = None) -> DataFrame:
     """Whether a target's cells stand nearer to stem cells or to neurons than the control cells of their condition.
 
     A cell's position is its place on the line from the mean stem cell (0) to the mean
@@ -30,8 +31,8 @@ def differentiation_shift(table: DataFrame, before: str = BEFORE, after: str = A
     positions are rank-tested against those of the control cells.  With fewer than two
     control cells in either condition there are no rows.
     """
-    cells = table.where(F.col("condition").isin(before, after)).select(*PAIR, *CELL).distinct()
-    stored = table.where(F.col("condition").isin(before, after)).dropDuplicates([*CELL, "gene"]).select("condition", *CELL, "gene", "value")
+    cells = (labels or table).where(F.col("condition").isin(before, after)).select(*PAIR, *CELL).distinct()
+    stored = once_per_cell(table.where(F.col("condition").isin(before, after)), [], labels).select("condition", *CELL, "gene", "value")
     controls = cells.where(F.col("target") == CONTROL).select("condition", *CELL)
 
     def of(name: str, column) -> list:
@@ -98,7 +99,7 @@ def incomplete_beta(a: np.ndarray, b: float, x: np.ndarray) -> np.ndarray:
     return np.where(swap, 1 - front * value, front * value)
 
 
-def condition_specific_effects(table: DataFrame, before: str = BEFORE, after: str = AFTER) -> DataFrame:
+def condition_specific_effects(table: DataFrame, before: str = BEFORE, after: str = AFTER, labels: DataFrame | None = None) -> DataFrame:
     """Genes that a target shifts differently in stem cells and in neurons.
 
     A shift is the mean over the target's cells minus that over the condition's control
@@ -106,8 +107,8 @@ def condition_specific_effects(table: DataFrame, before: str = BEFORE, after: st
     Targets need at least two cells, and two control cells, in each condition.
     """
     rows = table.where(F.col("condition").isin(before, after))
-    n = rows.select(*PAIR, *CELL).distinct().groupBy(*PAIR).agg(F.count("*").alias("n")).where("n >= 2")
-    sums = rows.dropDuplicates([*PAIR, *CELL, "gene"]).groupBy(*PAIR, "gene").agg(F.sum("value").alias("s1"), F.sum(F.col("value") ** 2).alias("s2"))
+    n = (labels or table).where(F.col("condition").isin(before, after)).select(*PAIR, *CELL).distinct().groupBy(*PAIR).agg(F.count("*").alias("n")).where("n >= 2")
+    sums = once_per_cell(rows, PAIR, labels).groupBy(*PAIR, "gene").agg(F.sum("value").alias("s1"), F.sum(F.col("value") ** 2).alias("s2"))
 
     def side(df: DataFrame, name: str, control: bool, end: str) -> DataFrame:
         own = df.where((F.col("condition") == name) & ((F.col("target") == CONTROL) == control)).drop("condition", *(["target"] if control else []))
