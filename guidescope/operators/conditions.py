@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guidescope.functions.frames import with_scalars
+from guidescope.functions.frames import spread, with_scalars
 from guidescope.operators.assessment import gene_rank_tests
 from guidescope.operators.assignment import CONTROL
 from guidescope.operators.perturbation import once_per_cell
@@ -119,7 +119,7 @@ def condition_specific_effects(table: DataFrame, before: str = BEFORE, after: st
     targets = with_scalars(with_scalars(t_a.join(t_b, "target"), c_a.agg(F.max("n_ca").alias("n_ca"))), c_b.agg(F.max("n_cb").alias("n_cb")))
     listed = targets.where("n_ca is not null and n_cb is not null").agg(F.collect_list(F.struct("target", *[f"n_{end}" for *_, end in ends])).alias("t"))
     # The grid of targets and genes is the result itself; the list of targets is short.
-    grid = with_scalars(table.select("gene").distinct(), listed).select("gene", F.explode("t").alias("t")).select("gene", "t.*")
+    grid = with_scalars(spread(table.select("gene").distinct()), listed).select("gene", F.explode("t").alias("t")).select("gene", "t.*")
     for end in ends:
         grid = grid.join(side(sums, *end), ["gene"] if end[1] else ["gene", "target"], "left")
     mean, var = {}, {}
