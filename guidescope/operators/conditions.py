@@ -126,9 +126,9 @@ def condition_specific_effects(table: DataFrame, before: str = BEFORE, after: st
     for *_, end in ends:
         size, s1, s2 = F.col(f"n_{end}"), F.coalesce(f"s1_{end}", F.lit(0.0)), F.coalesce(f"s2_{end}", F.lit(0.0))
         mean[end] = s1 / size
-        spread = s2 - s1 * s1 / size
+        squares = s2 - s1 * s1 / size
         # Equal values leave only rounding.
-        var[end] = F.when(spread > 1e-12 * s2, spread / (size - 1) / size).otherwise(0.0)
+        var[end] = F.when(squares > 1e-12 * s2, squares / (size - 1) / size).otherwise(0.0)
 
     @F.pandas_udf("double")
     def two_sided(t: pd.Series, degrees: pd.Series) -> pd.Series:
