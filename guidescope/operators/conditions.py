@@ -13,17 +13,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guidescope.functions.frames import spread, with_scalars
+from guidescope.functions.frames import lookup, spread, with_scalars
 from guidescope.operators.assessment import gene_rank_tests
 from guidescope.operators.assignment import CONTROL
-from guidescope.operators.perturbation import once_per_cell
+from guidescope.operators.labelled_cells import LabelledCells
+from guidescope.operators.perturbation import LabelledTable, cell_values, once_per_cell
 from guidescope.operators.stats import bh_adjust
+from guidescope.session import materialize
 
 BEFORE, AFTER = "iPSC", "neuron"
 PAIR, CELL = ["condition", "target"], ["sample", "cell"]
 
 
-def differentiation_shift(table: DataFrame, before: str = BEFORE, after: str = AFTER, labels: DataFrame | None = None) -> DataFrame:
+def differentiation_shift(table: LabelledTable, before: str = BEFORE, after: str = AFTER, labels: DataFrame | None = None) -> DataFrame:
     """Whether a target's cells stand nearer to stem cells or to neurons than the control cells of their condition.
 
     A cell's position is its place on the line from the mean stem cell (0) to the mean
@@ -31,45 +33,48 @@ def differentiation_shift(table: DataFrame, before: str = BEFORE, after: str = A
     positions are rank-tested against those of the control cells.  With fewer than two
     control cells in either condition there are no rows.
     """
-    cells = (labels or table).where(F.col("condition").isin(before, after)).select(*PAIR, *CELL).distinct()
-    stored = once_per_cell(table.where(F.col("condition").isin(before, after)), [], labels).select("condition", *CELL, "gene", "value")
-    controls = cells.where(F.col("target") == CONTROL).select("condition", *CELL)
-
-    def of(name: str, column) -> list:
-        return F.sum(F.when(F.col("condition") == name, column))
-
-    sizes = controls.agg(*[F.coalesce(of(name, F.lit(1)), F.lit(0)).alias(end) for name, end in ((before, "n_a"), (after, "n_b"))])
-    sums = stored.join(controls, ["condition", *CELL], "left_semi").groupBy("gene").agg(
-        *[F.coalesce(of(name, F.col("value")), F.lit(0.0)).alias(end) for name, end in ((before, "sum_a"), (after, "sum_b"))]
-    )
-    genes = with_scalars(sums, sizes).where("n_a >= 2 and n_b >= 2")
-
-    def parts(x, role: str):
-        """A gene's share of the dot product and of the squared length, for a cell with value x."""
-        ends = []
-        for end in "ab":
-            own = role == end
-            ends.append((F.col(f"sum_{end}") - (x if own else 0)) / (F.col(f"n_{end}") - int(own)))
-        a, b = ends
+    marks = table.labels() if isinstance(table, LabelledCells) else labels or table
+    cells = materialize(marks.where(F.col("condition").isin(before, after)).select(*PAIR, *CELL).distinct())
+    known = cells.groupBy("condition", *CELL).agg(F.max(F.col("target") == CONTROL).alias("is_control"))
+    values, n_genes = cell_values(table, labels)
+    stored = values.join(lookup(materialize(known)), CELL)
+    controls = stored.where("is_control").select("condition", F.explode(F.arrays_zip("genes", "values")).alias("s"))
+    # One row per condition and gene.
+    totals = controls.groupBy("condition", "s.genes").agg(F.sum("s.values").alias("total")).toArrow().to_pandas()
+    sizes = {row["condition"]: row["count"] for row in known.where("is_control").groupBy("condition").count().collect()}
+    n, sums = {}, {}
+    for end, name in (("a", before), ("b", after)):
+        own = totals[totals["condition"] == name]
+        n[end], sums[end] = sizes.get(name, 0), np.zeros(n_genes)
+        sums[end][own["genes"]] = own["total"]
+    measured = min(n.values()) >= 2
+
+    def parts(x, genes, role: str) -> tuple[np.ndarray, np.ndarray]:
+        """The genes' shares of the dot product and of the squared length, for cells with values x.
+
+        ``role`` is the end whose controls the cells belong to; each is left out of them.
+        """
+        a, b = ((sums[end][genes] - (x if role == end else 0)) / (n[end] - (role == end)) for end in "ab")
         return (x - a) * (b - a), (b - a) ** 2
 
-    # The cell itself is left out of its own condition's controls: "a", "b", or "" for a cell that is none.
-    roles, zero = ("", "a", "b"), F.lit(0.0)
-    empty = genes.agg(*[F.sum(part).alias(f"{name}_{role}") for role in roles for name, part in zip(("dot", "length"), parts(zero, role))])
-    role = F.when(F.col("is_control") & (F.col("condition") == before), "a").when(F.col("is_control"), "b").otherwise("")
-    known = cells.groupBy("condition", *CELL).agg(F.max(F.col("target") == CONTROL).alias("is_control")).withColumn("role", role)
-
-    def by_role(columns: dict):
-        return F.when(F.col("role") == "a", columns["a"]).when(F.col("role") == "b", columns["b"]).otherwise(columns[""])
-
-    added = {name: by_role({r: parts(F.col("value"), r)[k] - parts(zero, r)[k] for r in roles}) for k, name in enumerate(("dot", "length"))}
-    moved = stored.join(known, ["condition", *CELL]).join(genes, "gene").groupBy("condition", *CELL).agg(*[F.sum(part).alias(name) for name, part in added.items()])
-    dot, length = (by_role({r: F.col(f"{name}_{r}") for r in roles}) + F.coalesce(name, zero) for name in added)
-    positions = (
-        with_scalars(known.join(moved, ["condition", *CELL], "left"), empty)
-        .select("condition", *CELL, F.try_divide(dot, length).alias("value")).where("value is not null")
-        .join(cells, ["condition", *CELL]).withColumn("gene", F.lit("position"))
+    def place(batches):
+        empty = {role: [part.sum() for part in parts(0.0, slice(None), role)] for role in ("", "a", "b")}
+        for batch in batches:
+            roles = np.where(batch["is_control"], np.where(batch["condition"] == before, "a", "b"), "")
+            position = np.full(len(batch), np.nan)
+            for k, (role, genes, own) in enumerate(zip(roles, batch["genes"], batch["values"])):
+                dot, length = (
+                    whole + (part - zero).sum()
+                    for whole, part, zero in zip(empty[role], parts(own, genes, role), parts(0.0, genes, role))
+                )
+                position[k] = dot / length if length else np.nan
+            yield batch[["condition", *CELL]].assign(value=position)[~np.isnan(position)]
+
+    placed = stored.where(F.lit(measured)).select("condition", *CELL, "is_control", "genes", "values").mapInPandas(
+        place, "condition string, sample string, cell string, value double"
     )
+    # A few numbers per cell, read by each step of the test.
+    positions = materialize(placed.join(cells, ["condition", *CELL]).withColumn("gene", F.lit("position")))
     means = positions.groupBy(*PAIR).agg(F.count("*").alias("n_cells"), F.avg("value").alias("mean"))
     control = means.where(F.col("target") == CONTROL).select("condition", F.col("mean").alias("control"))
     tests = gene_rank_tests(positions).select(*PAIR, "p_value")
