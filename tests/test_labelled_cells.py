@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from guidescope.operators import counts, perturbation
+from guidescope.operators import calibration, conditions, counts, perturbation
 from guidescope.operators.labelled_cells import label_cells
 from guidescope.plans.screen import Screen
 from guidescope.session import materialize
@@ -47,3 +47,10 @@ def test_profiles_of_a_screen_need_no_long_table(spark, data_dir):
     screen = Screen(spark, os.path.join(data_dir, "sf0.001"))
     assert screen.medians.where(F.col("median") > 0).count() > 0
     assert not {"perturbation_table", "trimmed_table"} & set(vars(screen))
+
+
+def test_reports_on_cells_take_the_packed_table(spark, data_dir):
+    packed = Screen(spark, os.path.join(data_dir, "sf0.001")).profiled
+    long = materialize(packed.rows())
+    assert rows(conditions.differentiation_shift(packed)) == rows(conditions.differentiation_shift(long)) != []
+    assert rows(calibration.calibrated_guide_tests(packed, draws=50)) == rows(calibration.calibrated_guide_tests(long, draws=50)) != []
